@@ -1,0 +1,17 @@
+"""DuckDB statements that state what some jobs return, used to check them.
+
+Each ``{name}.sql`` file computes the result of the job of the same name
+over the tables registered as views under their table names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
