@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import parse_amount
 from orderloom.functions.dates import as_of, dispatch_date, hours_between, parse_local_time
+from orderloom.functions.text import clean
 from orderloom.operators import customers as cu
 from orderloom.operators import orders as od
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.deliveries import DELIVERY_COLUMNS, platform_deliveries
+from orderloom.operators.joins import bounded_broadcast
 from orderloom.operators.lines import platform_files, union_all
 from orderloom.platforms import BY_NAME, PLATFORMS, PlatformSpec
 
@@ -152,6 +154,23 @@ def sku_units_by_dispatch_date(t: Tables) -> DataFrame:
     ).select("dispatch_date", "sku_key", "sku_name", "units", "lines")
 
 
+def pick_list_by_bin(t: Tables) -> DataFrame:
+    """Units to pick per dispatch date and warehouse bin, so a picker walks each bin once.
+
+    Built on the per-stock-item units; a stock item takes the bin of its
+    lowest-row ``skus`` entry, '' when it has none. The stock-item lists are
+    bounded by the catalogue, not by the number of lines.
+    """
+    bins = t.raw("skus").groupBy(clean(F.col("sku_ref")).alias("sku_key")).agg(
+        F.min_by(clean(F.col("bin_location")), F.col("sheet_row")).alias("bin_location"))
+    units = sku_units_by_dispatch_date(t).join(bounded_broadcast(bins, t.rows("skus")), "sku_key", "left")
+    return units.groupBy("dispatch_date", F.coalesce(F.col("bin_location"), F.lit("")).alias("bin_location")).agg(
+        F.count(F.lit(1)).alias("skus"),
+        F.sum("units").alias("units"),
+        F.array_sort(F.collect_list("sku_key")).alias("sku_keys"),
+    )
+
+
 def dispatch_volume_by_day(t: Tables) -> DataFrame:
     d = deliveries(t)
     return d.groupBy("dispatch_date", "platform").agg(

@@ -160,6 +160,11 @@ def sku_units_by_dispatch_date(spark: SparkSession, root: str) -> DataFrame:
     return exports.sku_units_by_dispatch_date(_t(spark, root))
 
 
+def pick_list_by_bin(spark: SparkSession, root: str) -> DataFrame:
+    """Units to pick per dispatch date and warehouse bin."""
+    return exports.pick_list_by_bin(_t(spark, root))
+
+
 def dispatch_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     return exports.dispatch_volume_by_day(_t(spark, root))
 
