@@ -84,7 +84,9 @@ def backfill_exports(t: Tables, out_root: str) -> DataFrame:
     spark = t.spark
     w_orders = spark.read.parquet(f"{out_root}/orders")
     w_deliveries = spark.read.parquet(f"{out_root}/deliveries")
-    details = cu.registry_details(t.raw("customer_sheet"), added)
+    # The customers just written, read back rather than aggregated over every line again.
+    w_added = spark.read.parquet(f"{out_root}/customers").where(F.col("origin") == F.lit("export"))
+    details = cu.registry_details(t.raw("customer_sheet"), w_added)
     manifests = file_manifests(t, w_orders, w_deliveries, details, position=True)
     write_batches(manifests.withColumn("batch", F.col("src_file")), f"{out_root}/manifest")
     return backfill_report(t, out_root)
