@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Return (node, component) for every node of ``links`` (a, b); component is the smallest node reachable.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the smallest neighbour. Both are a
+    minimum per node (combined before the shuffle) and a join, so a node with
+    very many links is never gathered in one task; the number of rounds grows
+    with the logarithm of the longest chain. Each round is checkpointed to the
+    shared folder, so a lost executor costs one round at most. Null ends and
+    links from a node to itself are left out.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    pairs = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v")
+    edges = pairs.distinct().checkpoint()
+    seen = None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
+        edges = small.union(low.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
