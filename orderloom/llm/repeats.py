@@ -66,6 +66,27 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return text, first - offsets[text], more, grams[own[new]], stretch_hashes(sums, first, first + more + LENGTH)
 
 
+def merged_repeats(text: np.ndarray, first: np.ndarray, more: np.ndarray, anchor: np.ndarray,
+                   piece: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join pieces that repeat within the same rows, so a word written a thousand times is one stretch, not a thousand.
+
+    Returns the columns of the input: one piece of each kind, then the
+    stretches known to repeat, with anchor and piece 0.
+    """
+    _, one, kind, n = np.unique(piece, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(n[kind] > 1)
+    again = again[np.lexsort((first[again], text[again]))]
+    doc, start, stop = text[again], first[again], first[again] + more[again]
+    # Strings of one stretch start without a gap; its pieces are in order and do not overlap in their starts.
+    new = np.ones(len(again), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > stop[:-1] + 1)
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(again)) - 1 if len(begin) else begin
+    none = np.zeros(len(begin), np.uint64)
+    return tuple(np.concatenate([a[one], b]) for a, b in (
+        (text, doc[begin]), (first, start[begin]), (more, stop[end] - start[begin]), (anchor, none), (piece, none)))
+
+
 class BlindTrie:
     """Orders byte strings of equal length by the first bytes in which they differ.
 
@@ -182,23 +203,30 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", as
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
+            parts = []
             for row, _, data, offsets in text_slices(batch.column(1)):
-                doc, first, more, anchor, piece = anchored_pieces(data, offsets)
+                doc, *rest = anchored_pieces(data, offsets)
+                if len(doc):
+                    parts.append((row + doc, *rest))
+            if parts:
+                doc, first, more, anchor, piece = merged_repeats(*map(np.concatenate, zip(*parts)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + doc]), pa.array(first.astype(np.int32)), pa.array(more.astype(np.int32)),
+                    [pa.array(ids[doc]), pa.array(first.astype(np.int32)), pa.array(more.astype(np.int32)),
                      pa.array(anchor.view(np.int64)), pa.array(piece.view(np.int64))],
                     names=["t", "first", "more", "anchor", "piece"])
 
     path = scratch_root(spark, "pieces")
     texts.select("t", "text").mapInArrow(find, PIECES).write.parquet(path)
-    pieces = spark.read.schema(PIECES).parquet(path)
+    found = spark.read.schema(PIECES).parquet(path)
+    known, pieces = found.where("anchor = 0 and piece = 0"), found.where("anchor != 0 or piece != 0")
     again = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
     path = scratch_root(spark, "repeated-anchors")
     pieces.join(again, "anchor").write.parquet(path)
     pieces = spark.read.schema(PIECES).parquet(path)
 
     distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("t", "first", "more")).alias("one"))
-    whole = pieces.join(distinct.where("n > 1").select("anchor", "piece"), ["anchor", "piece"]).select(
+    whole = pieces.join(distinct.where("n > 1").select("anchor", "piece"), ["anchor", "piece"])
+    whole = whole.select(known.columns).union(known).select(
         "t", F.col("first").alias("start"), (F.col("first") + F.col("more") + LENGTH).alias("stop"))
     # Of the others, one of each kind is compared with the rest of its anchor.
     cells = in_cells(distinct.select("anchor", "piece", "one.*"), "anchor", "piece", BLOCK_PIECES)
