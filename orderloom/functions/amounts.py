@@ -56,5 +56,5 @@ def copies(cleaned: Column) -> Column:
 
 
 def money(c: Column) -> Column:
-    """Any numeric expression as the stored money type."""
-    return c.cast(MONEY)
+    """Any numeric expression as the stored money type; NULL when it has too many digits."""
+    return c.try_cast(MONEY)

@@ -36,12 +36,6 @@ def clean(c: Column | str) -> Column:
     return F.when(s.isNull() | (s == F.lit("nan")), F.lit("")).otherwise(s)
 
 
-def blank_missing(c: Column | str) -> Column:
-    """NULL and a whole cell 'nan' as '' without stripping (for computed text)."""
-    s = _col(c)
-    return F.when(s.isNull() | (s == F.lit("nan")), F.lit("")).otherwise(s)
-
-
 def collapse_ws(c: Column | str) -> Column:
     """Replace every run of Unicode whitespace with one space."""
     return F.regexp_replace(_col(c), f"[{WHITESPACE_CLASS}]+", " ")

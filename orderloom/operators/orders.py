@@ -9,6 +9,7 @@ shape and unioned, so each lookup is joined once for all marketplaces.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def _p(c: str) -> Column:
     return parse_amount(F.col(c))
 
 
+def _sum(*columns: str) -> Column:
+    """Sum of parsed cells; NULL when one is unreadable or the sum has too many digits."""
+    return reduce(F.try_add, map(_p, columns))
+
+
 def _c(c: str) -> Column:
     return copy_amount(F.col(c))
 
@@ -48,14 +54,14 @@ def _money_columns(spec: PlatformSpec) -> dict[str, Column]:
     none = dict(discount_from_option=F.lit(False), paid=_null_money())
     if spec.name == "eleven":
         return dict(none, sale_amount=_c("order_amount"),
-                    discount_amount=money(_p("seller_base_discount") + _p("seller_extra_discount")),
+                    discount_amount=money(_sum("seller_base_discount", "seller_extra_discount")),
                     platform_fee=_c("service_fee"), settlement_amount=_c("settlement_amount"),
                     shipping_fee=_c("shipping_fee"))
     if spec.name == "naver":
         # Product price plus option price times quantity, with that precedence.
-        return dict(none, sale_amount=money(_p("product_price") + _p("option_price") * _p("quantity")),
+        return dict(none, sale_amount=money(F.try_add(_p("product_price"), F.try_multiply(_p("option_price"), _p("quantity")))),
                     discount_amount=_null_money(), discount_from_option=F.lit(True),
-                    platform_fee=money(_p("pay_order_fee") + _p("sales_link_fee")),
+                    platform_fee=money(_sum("pay_order_fee", "sales_link_fee")),
                     settlement_amount=_c("settlement_amount"), shipping_fee=_c("shipping_fee"))
     if spec.name == "coupang":
         paid = money(_p("paid_amount"))
@@ -64,13 +70,12 @@ def _money_columns(spec: PlatformSpec) -> dict[str, Column]:
                     platform_fee=fee, settlement_amount=_null_money(), shipping_fee=_c("shipping_fee"), paid=paid)
     if spec.name == "always":
         return dict(none, sale_amount=_c("product_price"),
-                    discount_amount=money(_p("platform_coupon_discount") + _p("seller_coupon_discount")),
+                    discount_amount=money(_sum("platform_coupon_discount", "seller_coupon_discount")),
                     platform_fee=money(F.lit(0)), settlement_amount=_c("settlement_base_amount"),
                     shipping_fee=_c("shipping_fee"))
     if spec.name == "auction":
         return dict(none, sale_amount=_c("sale_amount"),
-                    discount_amount=money(_p("seller_coupon_discount") + _p("buyer_coupon_amount")
-                                          + _p("member_discount")),
+                    discount_amount=money(_sum("seller_coupon_discount", "buyer_coupon_amount", "member_discount")),
                     platform_fee=_c("service_fee"), settlement_amount=_c("settlement_amount"),
                     shipping_fee=_c("shipping_fee"))
     raise ValueError(spec.name)
@@ -107,6 +112,9 @@ def orders_with_lookups(candidates: DataFrame, t: Tables) -> DataFrame:
     products = t.product_discounts.select(
         F.col("product_id").alias("product_key"), F.col("option_discount").alias("product_discount"),
         F.lit(True).alias("product_found"))
+    # Lines without a product get a key of their own that no product has, so they spread over all tasks.
+    own_key = F.concat(F.lit("\n"), F.col("src_file"), F.lit("\n"), F.col("src_row"))
+    candidates = candidates.withColumn("product_key", F.coalesce(F.col("product_key"), own_key))
     joined = (
         candidates.join(t.option_keys, "option_id", "left")
         .join(t.customer_keys_by_mobile, ["platform", "mobile"], "left")
@@ -158,4 +166,5 @@ def amount_cells(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
 
 def readable(value: Column, mode: Column) -> Column:
     """Whether a cleaned cell passes the reading its column uses."""
-    return F.when(mode == F.lit("parse"), parses(value)).otherwise(copies(value))
+    fits = parses(value) & ((value == F.lit("")) | money(parse_amount(value)).isNotNull())
+    return F.when(mode == F.lit("parse"), fits).otherwise(copies(value))

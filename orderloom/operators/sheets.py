@@ -51,13 +51,16 @@ def sheet_orders(order_sheet: DataFrame) -> DataFrame:
     )
 
 
-def latest(rows: DataFrame, col: str = "logged_at") -> DataFrame:
-    """All rows at the table-wide maximum of ``col`` (text compare), ties included.
+def newest_batch(sheet: DataFrame) -> DataFrame:
+    """Raw rows of the upload with the greatest cleaned ``logged_at``, ties included.
 
-    The maximum is a one-row aggregate, so it is broadcast to the scan.
+    Only the time column is read to find it. Its spellings in the sheet (one,
+    but for stray blanks) then filter the raw column, so the scan can skip the
+    row groups of older uploads.
     """
-    top = rows.agg(F.max(col).alias(col))
-    return rows.join(F.broadcast(top), col)
+    times = sheet.select("logged_at").distinct().groupBy(clean(F.col("logged_at")).alias("t"))
+    top = times.agg(F.collect_list("logged_at").alias("spellings")).orderBy(F.desc("t")).limit(1).collect()
+    return sheet.where(F.col("logged_at").isin(top[0]["spellings"] if top else []))
 
 
 def number_lines(rows: DataFrame, group_cols: list[str], name: str = "line_no") -> DataFrame:

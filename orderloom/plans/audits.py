@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import parse_amount
 from orderloom.functions.dates import sheet_time
-from orderloom.functions.text import clean, clean_name
+from orderloom.functions.text import clean, clean_name, strip_ws
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.sheets import (PAIRING_WINDOW_SECONDS, number_lines, pair_batches, sheet_deliveries,
                                         sheet_orders)
@@ -21,19 +21,19 @@ def clean_names(t: Tables, keep_hangul: bool = False) -> DataFrame:
 
 def duplicate_customer_keys(t: Tables) -> DataFrame:
     cs = t.raw("customer_sheet")
-    g = cs.groupBy(clean(F.col("cust_key")).alias("customer_key")).agg(
+    g = cs.groupBy(strip_ws(F.col("cust_key")).alias("customer_key")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("sheet_row").alias("first_sheet_row"),
-        F.count_distinct(clean(F.col("cust_name"))).alias("names"),
+        F.count_distinct(strip_ws(F.col("cust_name"))).alias("names"),
     )
     return g.where(F.col("rows") >= 2)
 
 
 def duplicate_option_ids(t: Tables) -> DataFrame:
     po = t.raw("product_options")
-    g = po.groupBy(clean(F.col("option_code")).alias("option_id")).agg(
+    g = po.groupBy(strip_ws(F.col("option_code")).alias("option_id")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sort_array(F.collect_list(F.struct("sheet_row", clean(F.col("option_ref")).alias("key")))).alias("_keys"),
+        F.sort_array(F.collect_list(F.struct("sheet_row", strip_ws(F.col("option_ref")).alias("key")))).alias("_keys"),
     ).where(F.col("rows") >= 2)
     keys = F.transform("_keys", lambda k: k["key"])
     return g.select("option_id", "rows", F.element_at(keys, 1).alias("used_key"),
@@ -41,11 +41,11 @@ def duplicate_option_ids(t: Tables) -> DataFrame:
 
 
 def options_missing_skus(t: Tables) -> DataFrame:
-    options = t.raw("product_options").select(clean(F.col("option_ref")).alias("option_key")).distinct()
-    named = t.raw("skus").where(clean(F.col("sku_label")) != F.lit("")).select(
-        clean(F.col("sku_ref")).alias("sku_key"), F.lit(True).alias("named")).distinct()
+    options = t.raw("product_options").select(strip_ws(F.col("option_ref")).alias("option_key")).distinct()
+    named = t.raw("skus").where(strip_ws(F.col("sku_label")) != F.lit("")).select(
+        strip_ws(F.col("sku_ref")).alias("sku_key"), F.lit(True).alias("named")).distinct()
     links = t.raw("option_skus").select(
-        clean(F.col("option_ref")).alias("option_key"), clean(F.col("sku_ref")).alias("sku_key"))
+        strip_ws(F.col("option_ref")).alias("option_key"), strip_ws(F.col("sku_ref")).alias("sku_key"))
     per = links.join(named, "sku_key", "left").groupBy("option_key").agg(
         F.count(F.lit(1)).alias("links"), F.max(F.coalesce(F.col("named"), F.lit(False))).alias("any_named"))
     joined = options.join(per, "option_key", "left")
@@ -55,7 +55,7 @@ def options_missing_skus(t: Tables) -> DataFrame:
 
 
 def shared_sku_names(t: Tables) -> DataFrame:
-    skus = t.raw("skus").select(clean(F.col("sku_label")).alias("sku_name"), clean(F.col("sku_ref")).alias("sku_key"))
+    skus = t.raw("skus").select(strip_ws(F.col("sku_label")).alias("sku_name"), strip_ws(F.col("sku_ref")).alias("sku_key"))
     g = skus.where(F.col("sku_name") != F.lit("")).groupBy("sku_name").agg(
         F.count_distinct("sku_key").alias("keys"), F.array_sort(F.collect_set("sku_key")).alias("sku_keys"))
     return g.where(F.col("keys") >= 2)

@@ -7,13 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import parse_amount
-from orderloom.functions.dates import as_of, dispatch_date, hours_between, parse_local_time
+from orderloom.functions.amounts import money, parse_amount
+from orderloom.functions.dates import dispatch_date, hours_between, parse_local_time
 from orderloom.functions.text import clean
 from orderloom.operators import customers as cu
 from orderloom.operators import orders as od
 from orderloom.operators.catalogue import Tables
-from orderloom.operators.deliveries import DELIVERY_COLUMNS, platform_deliveries
+from orderloom.operators.deliveries import platform_deliveries
 from orderloom.operators.joins import bounded_broadcast
 from orderloom.operators.lines import platform_files, union_all
 from orderloom.platforms import BY_NAME, PLATFORMS, PlatformSpec
@@ -40,10 +40,6 @@ def new_customers(t: Tables, platform: str | None = None) -> DataFrame:
     return cu.new_customers(candidates, t.stored_mobiles)
 
 
-def customers_query(t: Tables, platform: str | None = None) -> DataFrame:
-    return new_customers(t, platform).select(*cu.CUSTOMER_COLUMNS)
-
-
 def customer_registry(t: Tables) -> DataFrame:
     return cu.customer_registry(t.raw("customer_sheet"), new_customers(t))
 
@@ -62,10 +58,6 @@ def deliveries(t: Tables, platform: str | None = None) -> DataFrame:
     return platform_deliveries(raw_exports(t), _specs(platform))
 
 
-def deliveries_query(t: Tables, platform: str | None = None) -> DataFrame:
-    return deliveries(t, platform).select(*DELIVERY_COLUMNS)
-
-
 def dispatch_dates(t: Tables) -> DataFrame:
     files = platform_files(raw_exports(t))
     return files.select("src_file", "as_of", dispatch_date(F.col("as_of")).alias("dispatch_date"))
@@ -77,10 +69,6 @@ def orders(t: Tables, platform: str | None = None) -> DataFrame:
     return od.platform_orders(t, raw_exports(t), _specs(platform))
 
 
-def orders_query(t: Tables, platform: str | None = None) -> DataFrame:
-    return orders(t, platform).select(*od.ORDER_COLUMNS)
-
-
 def product_discounts(t: Tables) -> DataFrame:
     return t.product_discounts.select("product_id", "option_discount", "option_rows")
 
@@ -130,7 +118,7 @@ def settlement_by_platform_day(t: Tables) -> DataFrame:
     return o.groupBy("platform", F.to_date("recorded_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
-        *[F.sum(c).alias(c) for c in MONEY_COLUMNS],
+        *[money(F.sum(c)).alias(c) for c in MONEY_COLUMNS],
         F.sum(any_null).cast("bigint").alias("null_amount_lines"),
     )
 
@@ -187,7 +175,7 @@ def customer_order_summary(t: Tables) -> DataFrame:
         F.count_distinct("order_key").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
-        F.sum("settlement_amount").alias("settlement"),
+        money(F.sum("settlement_amount")).alias("settlement"),
         F.min("recorded_at").alias("first_recorded_at"),
         F.max("recorded_at").alias("last_recorded_at"),
     )
@@ -281,7 +269,8 @@ def repeated_export_files(t: Tables) -> DataFrame:
             "src_file", "uploaded_at", "n", F.col("first.src_file").alias("original"),
             F.col("first.uploaded_at").alias("original_uploaded_at"))
         mine = rows.select("src_file", *content).join(cand.select("src_file", "original"), "src_file")
-        theirs = rows.select(F.col("src_file").alias("original"), *[F.col(c).alias(f"_o_{c}") for c in content])
+        originals = cand.select(F.col("original").alias("src_file")).distinct()
+        theirs = rows.join(originals, "src_file", "left_semi").select(F.col("src_file").alias("original"), *[F.col(c).alias(f"_o_{c}") for c in content])
         cond = [F.col("original") == F.col("_o_original")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in content]
         matched = mine.join(theirs.withColumnRenamed("original", "_o_original"), cond, "left_semi")
         confirmed = matched.groupBy("src_file").agg(F.count(F.lit(1)).alias("same"))
@@ -289,8 +278,3 @@ def repeated_export_files(t: Tables) -> DataFrame:
         frames.append(good.select("src_file", F.lit(s.tag).alias("platform"), "original", "uploaded_at",
                                   "original_uploaded_at"))
     return union_all(frames)
-
-
-def file_as_of(t: Tables) -> DataFrame:
-    files = platform_files(raw_exports(t))
-    return files.select("src_file", "platform", "uploaded_at", as_of(F.col("uploaded_at")).alias("as_of"))

@@ -8,6 +8,11 @@ of adding it twice, and an empty result adds nothing.
 
 from __future__ import annotations
 
+import logging
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +22,35 @@ from orderloom.operators import orders as od
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.deliveries import DELIVERY_COLUMNS, platform_deliveries
 from orderloom.operators.lines import MissingHeaders, check_headers, platform_files
-from orderloom.platforms import BY_TAG
+from orderloom.platforms import BY_TAG, PLATFORMS
 from orderloom.plans.exports import raw_exports
+from orderloom.sources import workbooks as wbk
+
+log = logging.getLogger(__name__)
 
 STORED_BATCH = "customer_sheet"
 REPORT_COLUMNS = ["src_file", "platform", "uploaded_at", "new_customers", "order_rows", "delivery_rows",
                   "manifest_rows"]
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str = "batch") -> None:
-    """Replace the partitions present in ``df``; other batches stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_batches(df: DataFrame, path: str, batch_col: str = "batch") -> DataFrame:
+    """Replace the partitions present in ``df``, leave other batches as they are, and return the table.
+
+    Rows are gathered by batch first, so a batch is a few files however many
+    tasks made it. The table is read with the columns of ``df``, so it can be
+    empty.
+    """
+    (df.hint("rebalance", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch: str) -> DataFrame:
+    """Replace one batch of a table and return its rows; an empty ``df`` leaves the batch empty."""
+    folder = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", batch)
+    one = f"{path}/batch={folder}"
+    df.hint("rebalance").write.mode("overwrite").parquet(one)
+    return df.sparkSession.read.schema(df.schema).parquet(one)
 
 
 def export_lines_for_manifest(order_rows: DataFrame, delivery_rows: DataFrame) -> DataFrame:
@@ -61,52 +83,75 @@ def export_batch_manifest(t: Tables) -> DataFrame:
 
 
 def backfill_exports(t: Tables, out_root: str) -> DataFrame:
-    """Load every export file in upload order; one report row per file.
+    """Load every export file in upload order; one report row per file."""
+    return load_exports(t, raw_exports(t), out_root)
+
+
+def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Load the files of the given export tables into customers, orders, deliveries and packing lists.
 
     Processing files one after another equals the set form used here: the
     first line of each customer over all files decides which file adds it,
     and every other table is per line. All files load in one pass, each
     into its own partition, and the report counts the written partitions.
     """
-    raw = raw_exports(t)
     added = cu.new_customers(cu.all_customer_lines(raw), t.stored_mobiles)
     registry = cu.customer_registry(t.raw("customer_sheet"), added)
     batch_of_customer = (added.select(*cu.CUSTOMER_COLUMNS, "src_file")
                          .withColumn("origin", F.lit("export")).withColumnRenamed("src_file", "batch"))
     stored = registry.where(F.col("origin") == F.lit("stored")).withColumn("batch", F.lit(STORED_BATCH))
-    write_batches(stored.unionByName(batch_of_customer), f"{out_root}/customers")
-
-    orders = od.platform_orders(t, raw).select(*od.ORDER_COLUMNS).withColumn("batch", F.col("src_file"))
-    write_batches(orders, f"{out_root}/orders")
-    deliveries = platform_deliveries(raw).select(*DELIVERY_COLUMNS).withColumn("batch", F.col("src_file"))
-    write_batches(deliveries, f"{out_root}/deliveries")
-
-    spark = t.spark
-    w_orders = spark.read.parquet(f"{out_root}/orders")
-    w_deliveries = spark.read.parquet(f"{out_root}/deliveries")
+    customers = write_batches(stored.unionByName(batch_of_customer), f"{out_root}/customers")
+    orders = write_batches(
+        od.platform_orders(t, raw).select(*od.ORDER_COLUMNS).withColumn("batch", F.col("src_file")), f"{out_root}/orders")
+    deliveries = write_batches(
+        platform_deliveries(raw).select(*DELIVERY_COLUMNS).withColumn("batch", F.col("src_file")), f"{out_root}/deliveries")
     # The customers just written, read back rather than aggregated over every line again.
-    w_added = spark.read.parquet(f"{out_root}/customers").where(F.col("origin") == F.lit("export"))
-    details = cu.registry_details(t.raw("customer_sheet"), w_added)
-    manifests = file_manifests(t, w_orders, w_deliveries, details, position=True)
-    write_batches(manifests.withColumn("batch", F.col("src_file")), f"{out_root}/manifest")
-    return backfill_report(t, out_root)
-
+    details = cu.registry_details(t.raw("customer_sheet"), customers.where(F.col("origin") == F.lit("export")))
+    manifests = file_manifests(t, orders, deliveries, details, position=True)
+    manifests = write_batches(manifests.withColumn("batch", F.col("src_file")), f"{out_root}/manifest")
+
+    report = platform_files(raw).select("src_file", "platform", "uploaded_at")
+    for table, name in ((customers, "new_customers"), (orders, "order_rows"), (deliveries, "delivery_rows"),
+                        (manifests, "manifest_rows")):
+        counts = table.groupBy(F.col("batch").alias("src_file")).agg(F.count(F.lit(1)).alias(name))
+        report = report.join(counts, "src_file", "left")
+    return report.select("src_file", "platform", "uploaded_at",
+                         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in REPORT_COLUMNS[3:]])
 
-def backfill_report(t: Tables, out_root: str) -> DataFrame:
-    """Per export file: customers added and rows written to each table."""
-    spark = t.spark
-    files = platform_files(raw_exports(t)).select("src_file", "platform", "uploaded_at")
 
-    def counts(table: str, name: str) -> DataFrame:
-        return spark.read.parquet(f"{out_root}/{table}").groupBy(F.col("batch").alias("src_file")).agg(
-            F.count(F.lit(1)).alias(name))
+def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
+    """Load every uploaded workbook that can be used; one report row per workbook.
 
-    report = files
-    for table, name in (("customers", "new_customers"), ("orders", "order_rows"), ("deliveries", "delivery_rows"),
-                        ("manifest", "manifest_rows")):
-        report = report.join(counts(table, name), "src_file", "left")
-    return report.select("src_file", "platform", "uploaded_at",
-                         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in REPORT_COLUMNS[3:]])
+    Workbooks that cannot be opened, belong to no known marketplace or lack a
+    header are refused with that reason and load nothing. The cells are written
+    once and read back, so no workbook is opened twice.
+    """
+    spark = t.spark
+    listing = t.raw("export_workbooks")
+    wbk.scan_with_errors(listing, t.rows("export_workbooks")).write.mode("overwrite").parquet(f"{out_root}/cells")
+    cells = spark.read.schema(wbk.SCAN_SCHEMA).parquet(f"{out_root}/cells")
+    path = F.col("src_file")
+    broken = cells.where(F.col("error").isNotNull()).select("src_file", F.lit(True).alias("broken"))
+    headers = cells.where(F.col("src_row") == wbk.header_row(path)).select("src_file", F.col("cells").alias("header"))
+    platform = wbk.platform_tag(path)
+    status = (F.when(F.col("broken"), "unreadable").when(platform.isNull(), "unknown_platform")
+              .when(F.size("lacking") > 0, "missing_header").otherwise("loaded"))
+    files = (listing.select(F.col("path").alias("src_file"), F.col("modified_at").alias("uploaded_at"))
+             .join(broken, "src_file", "left").join(headers, "src_file", "left")
+             .withColumn("lacking", wbk.missing_headers(path, F.col("header")))
+             .select("src_file", platform.alias("platform"), "uploaded_at", status.alias("status"),
+                     F.when(F.col("broken"), F.array().cast("array<string>")).otherwise(F.col("lacking")).alias("missing")))
+
+    promoted = wbk.promote_header(cells.where(F.col("error").isNull()))
+    raw = {}
+    for spec in PLATFORMS:
+        rows = wbk.workbook_exports(promoted, listing, spec, full_path=True)
+        rows.write.mode("overwrite").parquet(f"{out_root}/exports/{spec.name}")
+        raw[spec.name] = spark.read.schema(rows.schema).parquet(f"{out_root}/exports/{spec.name}")
+    counts = REPORT_COLUMNS[3:]
+    loaded = load_exports(t, raw, out_root).select("src_file", *counts)
+    return files.join(loaded, "src_file", "left").select(
+        *files.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
 
 
 def newest_file(t: Tables) -> tuple[str, str]:
@@ -120,63 +165,58 @@ def ingest_export_batch(t: Tables, src_file: str, platform_tag: str, out_root: s
     """Load one export file: customers, then orders, then deliveries, then its packing list.
 
     The stored state before the file is the customer sheet plus the
-    customers of every earlier upload. Each stage's rows are written to the
-    file's own partition; a stage that fails stops the later ones, and the
-    report lists only the stages that ran.
+    customers of every earlier upload. Each stage's rows replace the file's own
+    partition. A stage that fails is logged and stops the later ones; the
+    report has a row for each stage that finished.
     """
-    spark = t.spark
     spec = BY_TAG[platform_tag]
     raw_all = t.raw(spec.table)
-    stages: list[tuple[str, int]] = []
-    try:
-        check_headers(raw_all, spec)
-    except MissingHeaders:
-        return spark.createDataFrame([], "stage string, rows bigint")
-
-    # Customers: first lines over this file and every earlier one.
-    target = raw_all.where(F.col("src_file") == F.lit(src_file)).agg(F.min("uploaded_at")).scalar()
-    history = raw_all.where(
-        (F.col("uploaded_at") < target)
-        | ((F.col("uploaded_at") == target) & (F.col("src_file") <= F.lit(src_file))))
-    added = cu.new_customers(cu.customer_lines(history, spec), t.stored_mobiles)
-    mine = added.where(F.col("src_file") == F.lit(src_file))
-    write_batches(mine.select(*cu.CUSTOMER_COLUMNS).withColumn("origin", F.lit("export"))
-                  .withColumn("batch", F.lit(src_file)), f"{out_root}/customers")
-    stages.append(("customers", spark.read.parquet(f"{out_root}/customers")
-                   .where(F.col("batch") == F.lit(src_file)).count()))
-
-    one_file = {spec.name: raw_all.where(F.col("src_file") == F.lit(src_file))}
-    orders = od.platform_orders(t, one_file, (spec,)).select(*od.ORDER_COLUMNS)
-    write_batches(orders.withColumn("batch", F.col("src_file")), f"{out_root}/orders")
-    w_orders = spark.read.parquet(f"{out_root}/orders").where(F.col("batch") == F.lit(src_file))
-    stages.append(("orders", w_orders.count()))
-
-    deliveries = platform_deliveries(one_file, (spec,)).select(*DELIVERY_COLUMNS)
-    write_batches(deliveries.withColumn("batch", F.col("src_file")), f"{out_root}/deliveries")
-    w_deliveries = spark.read.parquet(f"{out_root}/deliveries").where(F.col("batch") == F.lit(src_file))
-    stages.append(("deliveries", w_deliveries.count()))
-
-    details = cu.registry_details(t.raw("customer_sheet"), added)
-    manifest = file_manifests(t, w_orders.drop("batch"), w_deliveries.drop("batch"), details)
-    write_batches(manifest.withColumn("batch", F.col("src_file")), f"{out_root}/manifest")
-    stages.append(("manifest", spark.read.parquet(f"{out_root}/manifest")
-                   .where(F.col("batch") == F.lit(src_file)).count()))
-    return spark.createDataFrame(stages, "stage string, rows bigint")
-
+    done: dict[str, int] = {}
+    tables: dict[str, DataFrame] = {}
+    mine = F.col("src_file") == F.lit(src_file)
+    one_file = {spec.name: raw_all.where(mine)}
 
-def publish_manifest(manifest: DataFrame, table_path: str, batch_id: str, csv_path: str | None = None) -> None:
+    def customers() -> DataFrame:
+        """First lines over this file and every earlier one."""
+        check_headers(raw_all, spec)
+        target = raw_all.where(mine).agg(F.min("uploaded_at")).scalar()
+        history = raw_all.where(
+            (F.col("uploaded_at") < target)
+            | ((F.col("uploaded_at") == target) & (F.col("src_file") <= F.lit(src_file))))
+        tables["added"] = cu.new_customers(cu.customer_lines(history, spec), t.stored_mobiles)
+        return tables["added"].where(mine).select(*cu.CUSTOMER_COLUMNS).withColumn("origin", F.lit("export"))
+
+    def manifest() -> DataFrame:
+        details = cu.registry_details(t.raw("customer_sheet"), tables["added"])
+        return file_manifests(t, tables["orders"], tables["deliveries"], details)
+
+    stages = {
+        "customers": customers,
+        "orders": lambda: od.platform_orders(t, one_file, (spec,)).select(*od.ORDER_COLUMNS),
+        "deliveries": lambda: platform_deliveries(one_file, (spec,)).select(*DELIVERY_COLUMNS),
+        "manifest": manifest,
+    }
+    for stage, rows in stages.items():
+        try:
+            tables[stage] = write_batch(rows(), f"{out_root}/{stage}", src_file)
+            done[stage] = tables[stage].count()
+        except (MissingHeaders, PySparkException, Py4JJavaError):
+            log.exception("loading %s stopped at %s", src_file, stage)
+            break
+    return t.spark.createDataFrame(list(done.items()), "stage string, rows bigint")
+
+
+def publish_manifest(manifest: DataFrame, table_path: str, batch_id: str, csv_path: str | None = None) -> DataFrame:
     """Append a packing list (17 text columns, in position order) to the consolidated table.
 
     The rows go to the batch's own partition, so publishing the same batch
-    again replaces them; an empty packing list adds nothing. With
+    again replaces them; an empty packing list adds nothing. Returns the whole
+    table. With
     ``csv_path`` a quoted text copy is written too, newlines kept inside cells.
     """
     ordered = manifest.orderBy("position").select(*mf.MANIFEST_COLUMNS, "position")
-    write_batches(ordered.withColumn("batch", F.lit(batch_id)), table_path)
+    table = write_batches(ordered.withColumn("batch", F.lit(batch_id)), table_path)
     if csv_path:
         (ordered.select(*mf.MANIFEST_COLUMNS).write.mode("overwrite")
          .option("header", True).option("quoteAll", True).option("encoding", "UTF-8").csv(csv_path))
-
-
-def read_published(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*mf.MANIFEST_COLUMNS)
+    return table.select(*mf.MANIFEST_COLUMNS)

@@ -17,7 +17,7 @@ from orderloom.functions.dates import sheet_time
 from orderloom.functions.text import clean, sort_code
 from orderloom.operators import manifest as mf
 from orderloom.operators.catalogue import Tables
-from orderloom.operators.sheets import latest, pair_batches, sheet_deliveries, sheet_orders
+from orderloom.operators.sheets import newest_batch, pair_batches, sheet_deliveries, sheet_orders
 
 
 @dataclass
@@ -39,7 +39,7 @@ class ManifestChain:
 
 def newest_sheets(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Cleaned rows of the newest delivery batch and the newest order batch."""
-    return latest(sheet_deliveries(t.raw("delivery_sheet"))), latest(sheet_orders(t.raw("order_sheet")))
+    return sheet_deliveries(newest_batch(t.raw("delivery_sheet"))), sheet_orders(newest_batch(t.raw("order_sheet")))
 
 
 def run_chain(t: Tables, deliveries: DataFrame, orders: DataFrame, batch: tuple[str, ...] = (),
@@ -114,14 +114,17 @@ def order_manifest(t: Tables) -> DataFrame:
 def order_manifest_arrays(t: Tables) -> DataFrame:
     """Per order and option over all stored lines, stock items and units per option as arrays.
 
-    Lines are matched within an order key across the whole sheets. The
+    Lines are matched within an order key across the whole sheets; deliveries
+    without an order line stay, with the order's columns NULL. The
     arrays come from a per-option list built on the catalogue, so a popular
     option never collects the order lines themselves.
     """
     deliveries = sheet_deliveries(t.raw("delivery_sheet"))
     orders = sheet_orders(t.raw("order_sheet"))
-    matched, _ = mf.match_lines(deliveries, orders)
-    base = mf.base_groups(matched, extra_keys=("platform",))
+    matched, alone = mf.match_lines(deliveries, orders)
+    alone = alone.withColumnRenamed("sheet_row", "delivery_row")
+    lines = matched.unionByName(alone.select("delivery_row", *mf.DELIVERY_SIDE), allowMissingColumns=True)
+    base = mf.base_groups(lines, extra_keys=("platform",))
     with_cust = mf.with_customers(base, t.customer_details, keep_platform=True)
     per_option = t.option_links.groupBy("option_key").agg(
         F.sort_array(F.collect_list(F.struct("sku_key", "link_row", "sku_name", "units_text"))).alias("_items"))
@@ -138,7 +141,6 @@ def latest_batch(t: Tables) -> DataFrame:
     """Rows of the newest upload in the delivery and order sheets, each sheet on its own."""
     frames = []
     for sheet in ("delivery_sheet", "order_sheet"):
-        rows = t.raw(sheet).select("sheet_row", clean(F.col("logged_at")).alias("logged_at"))
-        frames.append(latest(rows).select(
-            F.lit(sheet).alias("sheet"), "sheet_row", sheet_time(F.col("logged_at")).alias("recorded_at")))
+        frames.append(newest_batch(t.raw(sheet)).select(
+            F.lit(sheet).alias("sheet"), "sheet_row", sheet_time(clean(F.col("logged_at"))).alias("recorded_at")))
     return frames[0].unionByName(frames[1])

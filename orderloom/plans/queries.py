@@ -8,8 +8,12 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.catalogue import Tables
+from orderloom.operators.customers import CUSTOMER_COLUMNS
+from orderloom.operators.deliveries import DELIVERY_COLUMNS
+from orderloom.operators.orders import ORDER_COLUMNS
 from orderloom.plans import audits, exports, ingest
 from orderloom.plans import newest_batch as nb
 from orderloom.session import scratch_root
@@ -20,42 +24,67 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _stored(spark: SparkSession, name: str, rows: DataFrame, columns: list[str], batch: str = "src_file") -> DataFrame:
+    """Write rows to the table of that name, one partition per ``batch``, and return what it holds."""
+    table = rows.select(*columns, F.col(batch).cast("string").alias("batch"))
+    return ingest.write_batches(table, f"{scratch_root(spark, name)}/{name}").select(*columns)
+
+
+def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write rows to a table without partitions and return what it holds."""
+    path = scratch_root(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _customers(spark: SparkSession, root: str, platform: str | None = None) -> DataFrame:
+    return _stored(spark, "customers", exports.new_customers(_t(spark, root), platform), CUSTOMER_COLUMNS)
+
+
+def _deliveries(spark: SparkSession, root: str, platform: str | None = None) -> DataFrame:
+    return _stored(spark, "deliveries", exports.deliveries(_t(spark, root), platform), DELIVERY_COLUMNS)
+
+
+def _orders(spark: SparkSession, root: str, platform: str | None = None) -> DataFrame:
+    return _stored(spark, "orders", exports.orders(_t(spark, root), platform), ORDER_COLUMNS)
+
+
 # Customers
 
 
 def union_platform_customers(spark: SparkSession, root: str) -> DataFrame:
     """New customers of all five marketplaces: first line per (platform, mobile) not yet stored."""
-    return exports.customers_query(_t(spark, root))
+    return _customers(spark, root)
 
 
 def eleven_customers(spark: SparkSession, root: str) -> DataFrame:
     """New 11st customers."""
-    return exports.customers_query(_t(spark, root), "eleven")
+    return _customers(spark, root, "eleven")
 
 
 def naver_customers(spark: SparkSession, root: str) -> DataFrame:
     """New Naver customers."""
-    return exports.customers_query(_t(spark, root), "naver")
+    return _customers(spark, root, "naver")
 
 
 def coupang_customers(spark: SparkSession, root: str) -> DataFrame:
     """New Coupang customers."""
-    return exports.customers_query(_t(spark, root), "coupang")
+    return _customers(spark, root, "coupang")
 
 
 def always_customers(spark: SparkSession, root: str) -> DataFrame:
     """New Alwayz customers (the recipient is the customer)."""
-    return exports.customers_query(_t(spark, root), "always")
+    return _customers(spark, root, "always")
 
 
 def auction_customers(spark: SparkSession, root: str) -> DataFrame:
     """New Auction/Gmarket customers."""
-    return exports.customers_query(_t(spark, root), "auction")
+    return _customers(spark, root, "auction")
 
 
 def customer_registry(spark: SparkSession, root: str) -> DataFrame:
     """Stored customers followed by every customer the exports add."""
-    return exports.customer_registry(_t(spark, root))
+    return _written(spark, "registry", exports.customer_registry(_t(spark, root)))
 
 
 def count_new_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -73,27 +102,27 @@ def cross_platform_buyers(spark: SparkSession, root: str) -> DataFrame:
 
 def union_platform_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """One delivery row per export line of all five marketplaces."""
-    return exports.deliveries_query(_t(spark, root))
+    return _deliveries(spark, root)
 
 
 def eleven_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return exports.deliveries_query(_t(spark, root), "eleven")
+    return _deliveries(spark, root, "eleven")
 
 
 def naver_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return exports.deliveries_query(_t(spark, root), "naver")
+    return _deliveries(spark, root, "naver")
 
 
 def coupang_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return exports.deliveries_query(_t(spark, root), "coupang")
+    return _deliveries(spark, root, "coupang")
 
 
 def always_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return exports.deliveries_query(_t(spark, root), "always")
+    return _deliveries(spark, root, "always")
 
 
 def auction_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return exports.deliveries_query(_t(spark, root), "auction")
+    return _deliveries(spark, root, "auction")
 
 
 def dispatch_date(spark: SparkSession, root: str) -> DataFrame:
@@ -106,27 +135,27 @@ def dispatch_date(spark: SparkSession, root: str) -> DataFrame:
 
 def union_platform_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order lines of all five marketplaces with keys, lookups and money columns."""
-    return exports.orders_query(_t(spark, root))
+    return _orders(spark, root)
 
 
 def eleven_orders(spark: SparkSession, root: str) -> DataFrame:
-    return exports.orders_query(_t(spark, root), "eleven")
+    return _orders(spark, root, "eleven")
 
 
 def naver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return exports.orders_query(_t(spark, root), "naver")
+    return _orders(spark, root, "naver")
 
 
 def coupang_orders(spark: SparkSession, root: str) -> DataFrame:
-    return exports.orders_query(_t(spark, root), "coupang")
+    return _orders(spark, root, "coupang")
 
 
 def always_orders(spark: SparkSession, root: str) -> DataFrame:
-    return exports.orders_query(_t(spark, root), "always")
+    return _orders(spark, root, "always")
 
 
 def auction_orders(spark: SparkSession, root: str) -> DataFrame:
-    return exports.orders_query(_t(spark, root), "auction")
+    return _orders(spark, root, "auction")
 
 
 def product_discounts(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +170,7 @@ def parse_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Money and quantity cells that cannot be read."""
-    return exports.amount_parse_rejects(_t(spark, root))
+    return _written(spark, "unreadable-amounts", exports.amount_parse_rejects(_t(spark, root)))
 
 
 def order_times(spark: SparkSession, root: str) -> DataFrame:
@@ -265,8 +294,9 @@ def consolidate_by_address(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shipping_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The packing list of the newest stored batch."""
-    return nb.shipping_manifest(_t(spark, root))
+    """The packing list of the newest stored batch; lines that cannot be packed go to a rejects table."""
+    manifest_rejects(spark, root)
+    return _written(spark, "manifest", nb.shipping_manifest(_t(spark, root)))
 
 
 def shipping_manifest_legacy_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -275,11 +305,13 @@ def shipping_manifest_legacy_fanout(spark: SparkSession, root: str) -> DataFrame
 
 
 def manifest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return nb.manifest_rejects(_t(spark, root))
+    return _written(spark, "rejects", nb.manifest_rejects(_t(spark, root)))
 
 
 def manifest_all_batches(spark: SparkSession, root: str) -> DataFrame:
-    return nb.manifest_all_batches(_t(spark, root))
+    """The packing list of every stored upload, one partition each."""
+    rows = nb.manifest_all_batches(_t(spark, root))
+    return _stored(spark, "manifest", rows, rows.columns, "batch_recorded_at")
 
 
 def order_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -303,9 +335,8 @@ def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Publish the newest packing list to a fresh consolidated table and read it back."""
     t = _t(spark, root)
     out = scratch_root(spark, "published")
-    ingest.publish_manifest(nb.shipping_manifest(t), f"{out}/manifest", batch_id="newest",
-                            csv_path=f"{out}/manifest_csv")
-    return ingest.read_published(spark, f"{out}/manifest")
+    return ingest.publish_manifest(nb.shipping_manifest(t), f"{out}/manifest", batch_id="newest",
+                                   csv_path=f"{out}/manifest_csv")
 
 
 # Loading
@@ -327,13 +358,26 @@ def ingest_export_batch(spark: SparkSession, root: str) -> DataFrame:
 # Workbooks
 
 
+def _scanned(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of every workbook, opened once; files that cannot be read are written to a table of their own."""
+    t = _t(spark, root)
+    cells = _written(spark, "cells", wbk.scan_with_errors(t.raw("export_workbooks"), t.rows("export_workbooks")))
+    _written(spark, "unreadable-workbooks", cells.where("error is not null").select("src_file", "error"))
+    return cells.where("error is null").select("src_file", "src_row", "cells")
+
+
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Cell rows of every uploaded workbook."""
-    t = _t(spark, root)
-    return wbk.scan_workbooks(t.raw("export_workbooks"), t.rows("export_workbooks"))
+    return _scanned(spark, root)
 
 
 def promote_header(spark: SparkSession, root: str) -> DataFrame:
-    """Workbook data rows keyed by header, with each file's missing headers."""
-    t = _t(spark, root)
-    return wbk.promote_header(wbk.scan_workbooks(t.raw("export_workbooks"), t.rows("export_workbooks")))
+    """Workbook data rows keyed by header, with each file's missing headers; such files are also listed as rejects."""
+    rows = wbk.promote_header(_scanned(spark, root))
+    _written(spark, "rejected-workbooks", rows.where("size(missing) > 0").select("src_file", "missing").distinct())
+    return rows
+
+
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Load every uploaded workbook into fresh tables; one report row per workbook, refused ones with the reason."""
+    return ingest.ingest_workbooks(_t(spark, root), scratch_root(spark, "workbooks"))

@@ -228,11 +228,3 @@ AUCTION = PlatformSpec(
 PLATFORMS: tuple[PlatformSpec, ...] = (ELEVEN, NAVER, COUPANG, ALWAYS, AUCTION)
 BY_NAME = {p.name: p for p in PLATFORMS}
 BY_TAG = {p.tag: p for p in PLATFORMS}
-
-
-def platform_for_file(file_name: str) -> PlatformSpec | None:
-    """The marketplace of an uploaded workbook, from its file-name prefix."""
-    for p in PLATFORMS:
-        if file_name.startswith(p.file_prefix):
-            return p
-    return None

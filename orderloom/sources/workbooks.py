@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -42,24 +43,17 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Text of a string item, skipping phonetic runs."""
-    parts = []
-    for child in node.iter():
-        if child.tag == f"{_MAIN}rPh":
-            continue
-        if child.tag == f"{_MAIN}t" and child.text:
-            parts.append(child.text)
-    return "".join(parts)
+    """Text of a string item: its own text or its formatted runs, never the phonetic reading."""
+    texts = [*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t")]
+    return "".join(t.text for t in texts if t.text)
 
 
 def _number_text(v: str) -> str:
-    """Shortest decimal text of a numeric cell; integers without '.0'."""
+    """Shortest decimal text of a numeric cell, written out in full; integers without '.0'."""
     if re.fullmatch(r"[+-]?[0-9]+", v):
         return str(int(v))
-    f = float(v)
-    if f.is_integer() and abs(f) < 1e16:
-        return str(int(f))
-    return repr(f)
+    shortest = Decimal(repr(float(v)))
+    return str(int(shortest)) if shortest == shortest.to_integral_value() else format(shortest, "f")
 
 
 def read_workbook(content: bytes, preferred_sheet: str = ORDER_SHEET_NAME) -> list[tuple[int, list[str | None]]]:
@@ -141,12 +135,29 @@ def _file_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
 
 
-def _by_platform(values: dict[str, Column], name: Column) -> Column:
-    expr = None
+def _by_platform(values: dict[str, Column], name: Column, unknown: Column) -> Column:
+    """The value of the marketplace that a file name belongs to, else ``unknown``."""
+    expr = F
     for spec in PLATFORMS:
-        cond = name.startswith(spec.file_prefix)
-        expr = F.when(cond, values[spec.name]) if expr is None else expr.when(cond, values[spec.name])
-    return expr
+        expr = expr.when(name.startswith(spec.file_prefix), values[spec.name])
+    return expr.otherwise(unknown)
+
+
+def platform_tag(path: Column) -> Column:
+    """Tag of the marketplace that a workbook comes from, NULL for an unknown file name."""
+    return _by_platform({s.name: F.lit(s.tag) for s in PLATFORMS}, _file_name(path), F.lit(None).cast("string"))
+
+
+def missing_headers(path: Column, header: Column) -> Column:
+    """Headers that the file's marketplace needs and ``header`` lacks; none for an unknown file name."""
+    required = {s.name: F.array(*[F.lit(h) for h in s.header_names]) for s in PLATFORMS}
+    return F.filter(_by_platform(required, _file_name(path), F.array().cast("array<string>")),
+                    lambda h: ~F.coalesce(F.array_contains(header, h), F.lit(False)))
+
+
+def header_row(path: Column) -> Column:
+    """0-based sheet row of the headers; unknown files have them on top."""
+    return _by_platform({s.name: F.lit(s.header_row) for s in PLATFORMS}, _file_name(path), F.lit(0))
 
 
 def promote_header(scanned: DataFrame) -> DataFrame:
@@ -154,11 +165,10 @@ def promote_header(scanned: DataFrame) -> DataFrame:
 
     The header is the file's row 1 for 11st and Naver files (a title row
     sits above it), else row 0. ``src_row`` becomes the 1-based position
-    below the header.
+    below the header. Files of an unknown marketplace keep their rows.
     """
-    named = scanned.withColumn("_name", _file_name(F.col("src_file")))
-    header_row = _by_platform({s.name: F.lit(s.header_row) for s in PLATFORMS}, F.col("_name"))
-    named = named.withColumn("_header_row", header_row)
+    named = scanned
+    named = named.withColumn("_header_row", header_row(F.col("src_file")))
     headers = named.where(F.col("src_row") == F.col("_header_row")).select(
         "src_file", F.col("cells").alias("_header"))
     data = named.where(F.col("src_row") > F.col("_header_row")).join(headers, "src_file", "left")
@@ -168,9 +178,7 @@ def promote_header(scanned: DataFrame) -> DataFrame:
     usable = F.filter(entries, lambda e: e["k"].isNotNull() & (e["k"] != F.lit(""))
                       & (F.array_position(F.col("_header"), e["k"]) == e["i"]))
     cells_map = F.map_from_entries(F.transform(usable, lambda e: F.struct(e["k"], e["v"])))
-    required = {s.name: F.array(*[F.lit(h) for h in s.header_names]) for s in PLATFORMS}
-    missing = F.filter(_by_platform(required, F.col("_name")),
-                       lambda h: ~F.coalesce(F.array_contains(F.col("_header"), h), F.lit(False)))
+    missing = missing_headers(F.col("src_file"), F.col("_header"))
     return data.select(
         "src_file",
         (F.col("src_row") - F.col("_header_row")).cast("bigint").alias("src_row"),
@@ -179,15 +187,16 @@ def promote_header(scanned: DataFrame) -> DataFrame:
     )
 
 
-def workbook_exports(promoted: DataFrame, listing: DataFrame, spec: PlatformSpec) -> DataFrame:
+def workbook_exports(promoted: DataFrame, listing: DataFrame, spec: PlatformSpec, full_path: bool = False) -> DataFrame:
     """Rows of one marketplace's complete workbooks in that export table's shape.
 
     Files lacking a required header are left out (see ``promote_header``'s
-    ``missing``). ``uploaded_at`` is the file's arrival time.
+    ``missing``). ``uploaded_at`` is the file's arrival time; ``src_file`` is its
+    name, or with ``full_path`` its path.
     """
     times = listing.select(F.col("path").alias("src_file"), F.col("modified_at").alias("uploaded_at"))
     mine = promoted.where(_file_name(F.col("src_file")).startswith(spec.file_prefix) & (F.size("missing") == 0))
     rows = mine.join(times, "src_file")
     return rows.select(
-        _file_name(F.col("src_file")).alias("src_file"), "src_row", "uploaded_at",
+        F.col("src_file") if full_path else _file_name(F.col("src_file")).alias("src_file"), "src_row", "uploaded_at",
         *[F.col("cells").getItem(h).alias(c) for c, h in spec.headers])

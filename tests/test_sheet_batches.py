@@ -6,16 +6,16 @@ import datetime as dt
 import random
 
 
-from orderloom.operators.sheets import latest, number_lines, pair_batches
+from orderloom.operators.sheets import newest_batch, number_lines, pair_batches
 
 FMT = "%Y-%m-%d %H:%M:%S"
 
 
-def test_latest_keeps_ties(spark):
+def test_newest_batch_keeps_ties_and_stray_blanks(spark):
     df = spark.createDataFrame(
-        [(1, "2025-12-01 10:00:00"), (2, "2025-12-31 09:00:00"), (3, "2025-12-31 09:00:00"), (4, "2025-12-30 23:59:59")],
+        [(1, "2025-12-01 10:00:00"), (2, "2025-12-31 09:00:00"), (3, " 2025-12-31 09:00:00"), (4, "2025-12-30 23:59:59")],
         "sheet_row long, logged_at string")
-    assert sorted(r["sheet_row"] for r in latest(df).collect()) == [2, 3]
+    assert sorted(r["sheet_row"] for r in newest_batch(df).collect()) == [2, 3]
 
 
 def test_number_lines_by_sheet_row(spark):
