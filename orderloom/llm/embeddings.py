@@ -48,14 +48,15 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     other rows a vector is linked with, component_id is the smallest vec_id that
     links reach, and kept marks the row that stands for its component. Null and
     zero vectors and those with a null or non-finite component are linked with
-    nothing, as are rows without vec_id and vectors of another length than the
-    pivots. The pivots are up to 256 vectors chosen by a hash of their id; all
+    nothing, as are rows without vec_id and vectors of another length than most. The pivots are up to 256 vectors chosen by a hash of their id; all
     vectors are indexed.
     """
     spark = df.sparkSession
     ship_package(spark)
     rows = df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("v"))
     usable = rows.where("vec_id is not null and v is not null and size(v) > 0")
+    lengths = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    usable = usable.where(F.size("v") == (lengths["n"] if lengths else 0))
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").toArrow()
     units = unit_vectors(sample.column("v").combine_chunks())[1] if sample.num_rows else np.zeros((0, 1))
     pivots = spark.sparkContext.broadcast(units)
@@ -63,9 +64,6 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = min(NEAREST, len(pivots.value))
         for batch in batches:
-            width = pivots.value.shape[1] if near else -1
-            fitting = np.array([len(v) == width for v in batch.column(1)], bool)
-            batch = batch.filter(pa.array(fitting))
             at, units = unit_vectors(batch.column(1))
             if near and len(at):
                 order = np.argsort(-(units @ pivots.value.T), axis=1, kind="stable")[:, :near]

@@ -136,7 +136,7 @@ def in_training_order(sequences: DataFrame, key: int, per_shard: int = 4096) ->
         .withColumn("slot", slot(F.col("start") + F.col("number")))
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
         .select("slot", "shard", (F.col("slot") % per_shard).alias("record"), "tokens", "doc_ids")
-        .repartitionByRange("shard").sortWithinPartitions("slot")
+        .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
     )
 
 
@@ -146,7 +146,9 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     Spark's own writer commits the files, so a task that is run again after a
     lost executor leaves no half-written or double shard.
     """
-    ordered.select("shard", F.col("tokens").cast("string")).write.partitionBy("shard").text(path)
+    # Sorted by shard first, as the writer wants it; it would otherwise sort anew and lose the slots' order.
+    rows = ordered.sortWithinPartitions("shard", "slot").select("shard", F.col("tokens").cast("string"))
+    rows.write.partitionBy("shard").text(path)
 
 
 def record_type(length: int) -> np.dtype:
