@@ -21,6 +21,10 @@ from orderloom.llm.groups import compare_in_groups, group_bounds, in_cells, span
 from orderloom.session import scratch_root, ship_package
 
 PIVOTS = 256
+SAMPLE = 1024
+# Pivots stand at least this far apart, by cosine: a dense group with many pivots
+# of its own would describe each of its vectors by other ones.
+APART = 0.5
 NEAREST = 8
 LEAST_SHARED = 3
 # Vectors of a list that are compared together in one task, at most twice as many.
@@ -41,6 +45,15 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, np.int64), np.array(out)
 
 
+def separate(units: np.ndarray) -> np.ndarray:
+    """The first vectors of a sample that are no neighbours of each other, at most as many as there are pivots."""
+    chosen = units[:0]
+    for u in units:
+        if len(chosen) < PIVOTS and (chosen @ u < APART).all():
+            chosen = np.vstack([chosen, u])
+    return chosen
+
+
 def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", least: float = 0.95) -> DataFrame:
     """Return (vec_id, n_links, component_id, kept) for every row of ``df``.
 
@@ -48,8 +61,8 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     other rows a vector is linked with, component_id is the smallest vec_id that
     links reach, and kept marks the row that stands for its component. Null and
     zero vectors and those with a null or non-finite component are linked with
-    nothing, as are rows without vec_id and vectors of another length than most. The pivots are up to 256 vectors chosen by a hash of their id; all
-    vectors are indexed.
+    nothing, as are rows without vec_id and vectors of another length than most. The pivots are up to 256 vectors that lie apart, out of 1024 chosen by a hash
+    of their id; all vectors are indexed.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -57,9 +70,9 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     usable = rows.where("vec_id is not null and v is not null and size(v) > 0")
     lengths = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("v") == (lengths["n"] if lengths else 0))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").toArrow()
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()
     units = unit_vectors(sample.column("v").combine_chunks())[1] if sample.num_rows else np.zeros((0, 1))
-    pivots = spark.sparkContext.broadcast(units)
+    pivots = spark.sparkContext.broadcast(separate(units))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = min(NEAREST, len(pivots.value))
