@@ -11,7 +11,7 @@ inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import sheet_time
@@ -23,18 +23,20 @@ CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_name", "customer_mo
                     "platform", "recorded_at"]
 
 
-def customer_lines(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
-    """Candidate customer records, one per export line (copies harmless)."""
-    lines = export_lines(raw, spec, dedupe=False)
-    return lines.select(
-        "platform",
+def customer_fields(spec: PlatformSpec) -> list[Column]:
+    """Who bought, from one marketplace's cleaned lines."""
+    return [
         F.col(spec.mobile).alias("mobile"),
-        "uploaded_at", "src_file", "src_row",
         field(spec.customer_id).alias("customer_id"),
         F.col(spec.customer_name).alias("customer_name"),
         field(spec.customer_tel).alias("customer_tel"),
-        "as_of",
-    )
+    ]
+
+
+def customer_lines(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
+    """Candidate customer records, one per export line (copies harmless)."""
+    lines = export_lines(raw, spec, dedupe=False)
+    return lines.select("platform", "uploaded_at", "src_file", "src_row", "as_of", *customer_fields(spec))
 
 
 def first_records(candidates: DataFrame) -> DataFrame:

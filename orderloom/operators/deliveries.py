@@ -6,7 +6,7 @@ and a dispatch date derived from the file's upload time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import dispatch_date
@@ -21,13 +21,11 @@ DELIVERY_COLUMNS = ["src_file", "src_row", "delivery_key", "order_key", "address
 FIRST_ROUND = "1"
 
 
-def delivery_rows(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
-    """One marketplace's delivery rows, with ``uploaded_at`` and ``platform`` kept for callers."""
-    lines = export_lines(raw, spec)
+def delivery_fields(spec: PlatformSpec) -> list[Column]:
+    """The delivery columns of one marketplace's cleaned lines, without the line's file and row."""
     d = spec.delivery
     order_id = F.col(spec.order_no)
-    return lines.select(
-        "src_file", "src_row",
+    return [
         F.concat(F.lit("배송_"), order_id, F.lit("_"), F.col("platform")).alias("delivery_key"),
         F.concat(order_id, F.lit("_"), F.col("platform")).alias("order_key"),
         field(d["address"]).alias("address"),
@@ -43,8 +41,12 @@ def delivery_rows(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
         F.lit("").alias("freight_terms"),
         F.lit("").alias("freight_amount"),
         F.col("as_of").alias("recorded_at"),
-        "uploaded_at", "platform",
-    )
+    ]
+
+
+def delivery_rows(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
+    """One marketplace's delivery rows, with ``uploaded_at`` and ``platform`` kept for callers."""
+    return export_lines(raw, spec).select("src_file", "src_row", *delivery_fields(spec), "uploaded_at", "platform")
 
 
 def platform_deliveries(raw_by_spec: dict[str, DataFrame], specs=PLATFORMS) -> DataFrame:

@@ -67,9 +67,11 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def platform_files(raw_by_spec: dict[str, DataFrame]) -> DataFrame:
-    """One row per uploaded file over all exports: src_file, platform, uploaded_at, as_of."""
+    """One row per uploaded file over the given exports: src_file, platform, uploaded_at, as_of."""
     frames = []
     for spec in PLATFORMS:
+        if spec.name not in raw_by_spec:
+            continue
         raw = raw_by_spec[spec.name]
         frames.append(
             raw.groupBy("src_file").agg(F.min("uploaded_at").alias("uploaded_at"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import MONEY, copies, copy_amount, money, parse_amount, parses
 from orderloom.operators.catalogue import Tables
+from orderloom.operators.customers import customer_fields
+from orderloom.operators.deliveries import delivery_fields
 from orderloom.operators.lines import export_lines, field, union_all
 from orderloom.platforms import COUPANG, PLATFORMS, PlatformSpec
 
@@ -81,9 +83,14 @@ def _money_columns(spec: PlatformSpec) -> dict[str, Column]:
     raise ValueError(spec.name)
 
 
-def order_candidates(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
-    """One marketplace's lines in the shared pre-lookup shape."""
+def order_candidates(raw: DataFrame, spec: PlatformSpec, whole: bool = False) -> DataFrame:
+    """One marketplace's lines in the shared pre-lookup shape.
+
+    ``whole`` adds what else a line says, as the structs ``delivery`` and
+    ``customer``, so that one cleaning serves all tables.
+    """
     lines = export_lines(raw, spec)
+    more = [F.struct(*delivery_fields(spec)).alias("delivery"), F.struct(*customer_fields(spec)).alias("customer")]
     m = _money_columns(spec)
     return lines.select(
         "src_file", "src_row", "uploaded_at", "as_of", "platform",
@@ -104,6 +111,7 @@ def order_candidates(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
         field(spec.gift).alias("gift"),
         F.lit("").alias("total_weight"),
         field(spec.order_status).alias("order_status"),
+        *(more if whole else []),
     )
 
 
@@ -141,12 +149,13 @@ def orders_with_lookups(candidates: DataFrame, t: Tables) -> DataFrame:
         "shipping_fee", "quantity", "gift", "total_weight", "order_status", "platform",
         F.col("as_of").alias("recorded_at"),
         "uploaded_at", "option_id",
+        *[c for c in ("delivery", "customer") if c in candidates.columns],
     )
 
 
-def platform_orders(t: Tables, raw_by_spec: dict[str, DataFrame], specs=PLATFORMS) -> DataFrame:
+def platform_orders(t: Tables, raw_by_spec: dict[str, DataFrame], specs=PLATFORMS, whole: bool = False) -> DataFrame:
     """Order rows of the given marketplaces (all five by default), with ``uploaded_at`` and ``option_id``."""
-    candidates = union_all([order_candidates(raw_by_spec[s.name], s) for s in specs])
+    candidates = union_all([order_candidates(raw_by_spec[s.name], s, whole) for s in specs])
     return orders_with_lookups(candidates, t)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import parse_amount
+from orderloom.functions.amounts import copy_amount, parse_amount
 from orderloom.functions.dates import sheet_time
 from orderloom.functions.text import clean, clean_name, strip_ws
 from orderloom.operators.catalogue import Tables
+from orderloom.operators.customers import stored_customers
 from orderloom.operators.sheets import (PAIRING_WINDOW_SECONDS, number_lines, pair_batches, sheet_deliveries,
                                         sheet_orders)
 
@@ -148,27 +149,58 @@ def batch_inventory(t: Tables) -> DataFrame:
         "repeat_of")
 
 
-def import_sheet_history(t: Tables) -> DataFrame:
-    """Typed view of the order and delivery sheets with line numbers and a status per row."""
-    frames = []
-    for sheet in ("order_sheet", "delivery_sheet"):
-        raw = t.raw(sheet)
-        rows = raw.select(
-            "sheet_row",
-            clean(F.col("order_ref")).alias("order_key"),
-            clean(F.col("logged_at")).alias("logged_at"),
-            (parse_amount(clean(F.col("order_qty"))) if sheet == "order_sheet"
-             else F.lit(None).cast("bigint")).alias("quantity"),
-        )
-        rows = number_lines(rows, ["order_key", "logged_at"])
-        recorded = sheet_time(F.col("logged_at"))
-        status = (
-            F.when((F.col("order_key") == F.lit("")) | F.col("order_key").startswith("nan_"), F.lit("bad_key"))
-            .when(F.lit(sheet == "order_sheet") & F.col("quantity").isNull(), F.lit("bad_quantity"))
-            .when(recorded.isNull(), F.lit("bad_time"))
-            .otherwise(F.lit("ok"))
-        )
-        frames.append(rows.select(
-            F.lit(sheet).alias("sheet"), "sheet_row", "order_key", recorded.alias("recorded_at"),
-            F.col("line_no").cast("bigint").alias("line_no"), "quantity", status.alias("status")))
-    return frames[0].unionByName(frames[1])
+# The record time's header, as the sheet tables and as exports of the sheets themselves spell it.
+RECORD_TIME_HEADERS = ("logged_at", "기록날짜", "기록 날짜")
+MONEY_CELLS = ("sale_amount", "discount_amount", "platform_fee", "settlement_amount", "shipping_fee", "freight_fee")
+DATE_CELLS = ("dispatch_on", "pickup_on")
+
+
+def typed_sheet(raw: DataFrame) -> DataFrame:
+    """Rows of the order or the delivery sheet with typed cells, line numbers and a status.
+
+    Amounts become decimals and dates dates, NULL where they cannot be read;
+    other cells are cleaned text. The status names the first of: a key that is
+    blank or broken, an order quantity or a record time that cannot be read.
+    """
+    header = next(c for c in RECORD_TIME_HEADERS if c in raw.columns)
+    has_quantity = "order_qty" in raw.columns
+
+    def typed(c: str) -> Column:
+        text = clean(F.col(c))
+        return copy_amount(text) if c in MONEY_CELLS else text.try_cast("date") if c in DATE_CELLS else text
+
+    others = [c for c in raw.columns if c not in ("sheet_row", "order_ref", "order_qty", header)]
+    rows = number_lines(raw.select(
+        "sheet_row",
+        clean(F.col("order_ref")).alias("order_key"),
+        clean(F.col(header)).alias("logged_at"),
+        (parse_amount(clean(F.col("order_qty"))) if has_quantity else F.lit(None).cast("bigint")).alias("quantity"),
+        *[typed(c).alias(c) for c in others],
+    ), ["order_key", "logged_at"])
+    recorded = sheet_time(F.col("logged_at"))
+    status = (
+        F.when((F.col("order_key") == F.lit("")) | F.col("order_key").startswith("nan_"), F.lit("bad_key"))
+        .when(F.lit(has_quantity) & F.col("quantity").isNull(), F.lit("bad_quantity"))
+        .when(recorded.isNull(), F.lit("bad_time"))
+        .otherwise(F.lit("ok"))
+    )
+    return rows.select("sheet_row", "order_key", recorded.alias("recorded_at"),
+                       F.col("line_no").cast("bigint").alias("line_no"), "quantity", status.alias("status"), *others)
+
+
+def import_sheet_history(t: Tables, out_root: str) -> DataFrame:
+    """Write the stored sheets as typed tables and return the status of each order and delivery row.
+
+    Rows with another status than 'ok' go to the quarantine tables, not to the typed ones.
+    """
+    stored_customers(t.raw("customer_sheet")).write.parquet(f"{out_root}/customers")
+    report = []
+    for sheet, table in (("order_sheet", "orders"), ("delivery_sheet", "deliveries")):
+        rows = typed_sheet(t.raw(sheet))
+        rows.write.parquet(f"{out_root}/checked/{table}")
+        rows = t.spark.read.schema(rows.schema).parquet(f"{out_root}/checked/{table}")
+        rows.where("status = 'ok'").drop("status").write.parquet(f"{out_root}/{table}")
+        rows.where("status != 'ok'").write.parquet(f"{out_root}/quarantine/{table}")
+        report.append(rows.select(F.lit(sheet).alias("sheet"), "sheet_row", "order_key", "recorded_at", "line_no",
+                                  "quantity", "status"))
+    return report[0].unionByName(report[1])

@@ -12,7 +12,7 @@ import logging
 import re
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +29,22 @@ from orderloom.sources import workbooks as wbk
 log = logging.getLogger(__name__)
 
 STORED_BATCH = "customer_sheet"
+CUSTOMER_TABLE = ("customer_key string, customer_id string, customer_name string, customer_mobile string, "
+                  "customer_tel string, platform string, recorded_at timestamp_ntz, origin string, batch string")
 REPORT_COLUMNS = ["src_file", "platform", "uploaded_at", "new_customers", "order_rows", "delivery_rows",
                   "manifest_rows"]
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str = "batch") -> DataFrame:
+def write_batches(df: DataFrame, path: str, batch_col: str = "batch", gather: bool = True) -> DataFrame:
     """Replace the partitions present in ``df``, leave other batches as they are, and return the table.
 
     Rows are gathered by batch first, so a batch is a few files however many
-    tasks made it. The table is read with the columns of ``df``, so it can be
+    tasks made it; rows read from a table of the same batches need no
+    gathering. The table is read with the columns of ``df``, so it can be
     empty.
     """
-    (df.hint("rebalance", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(path))
+    rows = df.hint("rebalance", batch_col) if gather else df
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -53,67 +56,95 @@ def write_batch(df: DataFrame, path: str, batch: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(one)
 
 
-def export_lines_for_manifest(order_rows: DataFrame, delivery_rows: DataFrame) -> DataFrame:
-    """Order and delivery rows of the same export line, in the manifest's line shape."""
-    d = delivery_rows.select(
-        "src_file", "src_row", "address", "delivery_key", "order_key", "recipient_name", "recipient_mobile",
-        "recipient_tel", "freight_terms", "message",
-        F.date_format("dispatch_date", "yyyy-MM-dd").alias("dispatch_date"))
-    o = order_rows.select("src_file", "src_row", "order_id", "customer_key", "option_key", "quantity", "platform")
-    return d.join(o, ["src_file", "src_row"]).select(
-        "src_file", F.col("src_row").alias("delivery_row"), *mf.BASE_KEYS, "platform", "quantity")
+def line_customers(lines: DataFrame) -> DataFrame:
+    """Candidate customer records of whole lines."""
+    return lines.select("platform", "uploaded_at", "src_file", "src_row", F.col("recorded_at").alias("as_of"), "customer.*")
 
 
-def file_manifests(t: Tables, order_rows: DataFrame, delivery_rows: DataFrame, details: DataFrame,
-                   position: bool = True) -> DataFrame:
-    """The packing list of each export file, from that file's own lines."""
-    lines = export_lines_for_manifest(order_rows, delivery_rows)
-    base = mf.base_groups(lines, ("src_file",))
-    exploded = mf.explode_skus(mf.with_customers(base, details), t.option_links)
-    consolidated = mf.consolidate(exploded, ("src_file",))
-    return mf.manifest(consolidated, ("src_file",), position=position)
+def line_deliveries(lines: DataFrame) -> DataFrame:
+    """Delivery rows of whole lines."""
+    return lines.select("src_file", "src_row", "delivery.*").select(*DELIVERY_COLUMNS)
+
+
+def file_manifests(t: Tables, lines: DataFrame, details: DataFrame) -> DataFrame:
+    """The packing list of each export file, from that file's own whole lines."""
+    delivery = {c: F.col(f"delivery.{c}") for c in mf.DELIVERY_SIDE}
+    delivery["dispatch_date"] = F.date_format("delivery.dispatch_date", "yyyy-MM-dd")
+    rows = lines.select("src_file", F.col("src_row").alias("delivery_row"), "quantity",
+                        *[delivery.get(c, F.col(c)).alias(c) for c in mf.BASE_KEYS])
+    exploded = mf.explode_skus(mf.with_customers(mf.base_groups(rows, ("src_file",)), details), t.option_links)
+    return mf.manifest(mf.consolidate(exploded, ("src_file",)), ("src_file",))
 
 
 def export_batch_manifest(t: Tables) -> DataFrame:
     raw = raw_exports(t)
     added = cu.new_customers(cu.all_customer_lines(raw), t.stored_mobiles)
     details = cu.registry_details(t.raw("customer_sheet"), added)
-    rows = file_manifests(t, od.platform_orders(t, raw), platform_deliveries(raw), details)
+    rows = file_manifests(t, od.platform_orders(t, raw, whole=True), details)
     return rows.select("src_file", *mf.MANIFEST_COLUMNS, "position")
 
 
+def customer_table(t: Tables, out_root: str) -> DataFrame:
+    """The customers that loads have added so far; empty before the first one."""
+    try:
+        table = t.spark.read.schema(CUSTOMER_TABLE).parquet(f"{out_root}/customers")
+    except AnalysisException:
+        table = t.spark.createDataFrame([], CUSTOMER_TABLE)
+    return table.where(F.col("origin") == F.lit("export"))
+
+
+def known_mobiles(t: Tables, out_root: str, files: list[str]) -> DataFrame:
+    """(platform, mobile) of stored customers and of those that files other than ``files`` added."""
+    others = customer_table(t, out_root).where(~F.col("batch").isin(files))
+    return t.stored_mobiles.unionByName(others.select("platform", F.col("customer_mobile").alias("mobile")))
+
+
+def load_customer_sheet(t: Tables, out_root: str) -> None:
+    """Put the stored customers in the customers table, as a batch of their own."""
+    stored = cu.stored_customers(t.raw("customer_sheet")).select(
+        *cu.CUSTOMER_COLUMNS, F.lit("stored").alias("origin"), F.lit(STORED_BATCH).alias("batch"))
+    write_batches(stored, f"{out_root}/customers")
+
+
+def load_customers(candidates: DataFrame, known: DataFrame, out_root: str) -> None:
+    """Add the customers that are not known yet to the customers table, each under the file it came with."""
+    added = cu.new_customers(candidates, known).select(
+        *cu.CUSTOMER_COLUMNS, F.lit("export").alias("origin"), F.col("src_file").alias("batch"))
+    write_batches(added, f"{out_root}/customers")
+
+
 def backfill_exports(t: Tables, out_root: str) -> DataFrame:
     """Load every export file in upload order; one report row per file."""
+    load_customer_sheet(t, out_root)
     return load_exports(t, raw_exports(t), out_root)
 
 
-def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
+def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: list[str] | None = None) -> DataFrame:
     """Load the files of the given export tables into customers, orders, deliveries and packing lists.
 
     Processing files one after another equals the set form used here: the
     first line of each customer over all files decides which file adds it,
-    and every other table is per line. All files load in one pass, each
-    into its own partition, and the report counts the written partitions.
+    and every other table is per line. Lines are cleaned and looked up once,
+    written to a table of their own, and all others are made from it; the
+    report counts the written partitions. ``files`` names the files in ``raw``
+    when ``out_root`` holds others too: then only theirs are read, and the
+    customers that others added are known.
     """
-    added = cu.new_customers(cu.all_customer_lines(raw), t.stored_mobiles)
-    registry = cu.customer_registry(t.raw("customer_sheet"), added)
-    batch_of_customer = (added.select(*cu.CUSTOMER_COLUMNS, "src_file")
-                         .withColumn("origin", F.lit("export")).withColumnRenamed("src_file", "batch"))
-    stored = registry.where(F.col("origin") == F.lit("stored")).withColumn("batch", F.lit(STORED_BATCH))
-    customers = write_batches(stored.unionByName(batch_of_customer), f"{out_root}/customers")
-    orders = write_batches(
-        od.platform_orders(t, raw).select(*od.ORDER_COLUMNS).withColumn("batch", F.col("src_file")), f"{out_root}/orders")
-    deliveries = write_batches(
-        platform_deliveries(raw).select(*DELIVERY_COLUMNS).withColumn("batch", F.col("src_file")), f"{out_root}/deliveries")
-    # The customers just written, read back rather than aggregated over every line again.
-    details = cu.registry_details(t.raw("customer_sheet"), customers.where(F.col("origin") == F.lit("export")))
-    manifests = file_manifests(t, orders, deliveries, details, position=True)
-    manifests = write_batches(manifests.withColumn("batch", F.col("src_file")), f"{out_root}/manifest")
+    here = F.lit(True) if files is None else F.col("batch").isin(files)
+    specs = tuple(s for s in PLATFORMS if s.name in raw)
+    batch = F.col("src_file").alias("batch")
+    lines = write_batches(od.platform_orders(t, raw, specs, whole=True).select("*", batch), f"{out_root}/lines").where(here)
+    load_customers(line_customers(lines), t.stored_mobiles if files is None else known_mobiles(t, out_root, files), out_root)
+    orders = write_batches(lines.select(*od.ORDER_COLUMNS, "batch"), f"{out_root}/orders", gather=False)
+    deliveries = write_batches(line_deliveries(lines).select("*", batch), f"{out_root}/deliveries", gather=False)
+    customers = customer_table(t, out_root)
+    manifests = file_manifests(t, lines, cu.registry_details(t.raw("customer_sheet"), customers))
+    manifests = write_batches(manifests.select("*", batch), f"{out_root}/manifest")
 
     report = platform_files(raw).select("src_file", "platform", "uploaded_at")
     for table, name in ((customers, "new_customers"), (orders, "order_rows"), (deliveries, "delivery_rows"),
                         (manifests, "manifest_rows")):
-        counts = table.groupBy(F.col("batch").alias("src_file")).agg(F.count(F.lit(1)).alias(name))
+        counts = table.where(here).groupBy(F.col("batch").alias("src_file")).agg(F.count(F.lit(1)).alias(name))
         report = report.join(counts, "src_file", "left")
     return report.select("src_file", "platform", "uploaded_at",
                          *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in REPORT_COLUMNS[3:]])
@@ -149,6 +180,7 @@ def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
         rows.write.mode("overwrite").parquet(f"{out_root}/exports/{spec.name}")
         raw[spec.name] = spark.read.schema(rows.schema).parquet(f"{out_root}/exports/{spec.name}")
     counts = REPORT_COLUMNS[3:]
+    load_customer_sheet(t, out_root)
     loaded = load_exports(t, raw, out_root).select("src_file", *counts)
     return files.join(loaded, "src_file", "left").select(
         *files.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
@@ -161,45 +193,46 @@ def newest_file(t: Tables) -> tuple[str, str]:
     return last["src_file"], last["platform"]
 
 
+def load_earlier_customers(t: Tables, src_file: str, platform_tag: str, out_root: str) -> None:
+    """Fill the customers table with those that the marketplace's uploads before ``src_file`` added."""
+    spec = BY_TAG[platform_tag]
+    raw = t.raw(spec.table)
+    uploaded_at = raw.where(F.col("src_file") == F.lit(src_file)).agg(F.min("uploaded_at")).first()[0]
+    earlier = raw.where(F.struct("uploaded_at", "src_file") < F.struct(
+        F.lit(uploaded_at).cast("timestamp_ntz").alias("uploaded_at"), F.lit(src_file).alias("src_file")))
+    load_customers(cu.customer_lines(earlier, spec), t.stored_mobiles, out_root)
+
+
 def ingest_export_batch(t: Tables, src_file: str, platform_tag: str, out_root: str) -> DataFrame:
     """Load one export file: customers, then orders, then deliveries, then its packing list.
 
-    The stored state before the file is the customer sheet plus the
-    customers of every earlier upload. Each stage's rows replace the file's own
-    partition. A stage that fails is logged and stops the later ones; the
-    report has a row for each stage that finished.
+    The stored state before the file is the customer sheet plus the customers
+    table under ``out_root``; no other export is read. Each stage's rows replace
+    the file's own partition. A stage that fails is logged and stops the later
+    ones; the report has a row for each stage that finished.
     """
     spec = BY_TAG[platform_tag]
-    raw_all = t.raw(spec.table)
+    one_file = {spec.name: t.raw(spec.table).where(F.col("src_file") == F.lit(src_file))}
     done: dict[str, int] = {}
-    tables: dict[str, DataFrame] = {}
-    mine = F.col("src_file") == F.lit(src_file)
-    one_file = {spec.name: raw_all.where(mine)}
+
+    def lines() -> DataFrame:
+        return od.platform_orders(t, one_file, (spec,), whole=True)
 
     def customers() -> DataFrame:
-        """First lines over this file and every earlier one."""
-        check_headers(raw_all, spec)
-        target = raw_all.where(mine).agg(F.min("uploaded_at")).scalar()
-        history = raw_all.where(
-            (F.col("uploaded_at") < target)
-            | ((F.col("uploaded_at") == target) & (F.col("src_file") <= F.lit(src_file))))
-        tables["added"] = cu.new_customers(cu.customer_lines(history, spec), t.stored_mobiles)
-        return tables["added"].where(mine).select(*cu.CUSTOMER_COLUMNS).withColumn("origin", F.lit("export"))
-
-    def manifest() -> DataFrame:
-        details = cu.registry_details(t.raw("customer_sheet"), tables["added"])
-        return file_manifests(t, tables["orders"], tables["deliveries"], details)
+        check_headers(one_file[spec.name], spec)
+        added = cu.new_customers(cu.customer_lines(one_file[spec.name], spec), known_mobiles(t, out_root, [src_file]))
+        return added.select(*cu.CUSTOMER_COLUMNS, F.lit("export").alias("origin"))
 
     stages = {
         "customers": customers,
-        "orders": lambda: od.platform_orders(t, one_file, (spec,)).select(*od.ORDER_COLUMNS),
+        "orders": lambda: lines().select(*od.ORDER_COLUMNS),
         "deliveries": lambda: platform_deliveries(one_file, (spec,)).select(*DELIVERY_COLUMNS),
-        "manifest": manifest,
+        "manifest": lambda: file_manifests(
+            t, lines(), cu.registry_details(t.raw("customer_sheet"), customer_table(t, out_root))),
     }
     for stage, rows in stages.items():
         try:
-            tables[stage] = write_batch(rows(), f"{out_root}/{stage}", src_file)
-            done[stage] = tables[stage].count()
+            done[stage] = write_batch(rows(), f"{out_root}/{stage}", src_file).count()
         except (MissingHeaders, PySparkException, Py4JJavaError):
             log.exception("loading %s stopped at %s", src_file, stage)
             break

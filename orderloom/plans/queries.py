@@ -263,7 +263,8 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_sheet_history(spark: SparkSession, root: str) -> DataFrame:
-    return audits.import_sheet_history(_t(spark, root))
+    """Import the stored sheets as typed tables; one row per order and delivery row with its status."""
+    return audits.import_sheet_history(_t(spark, root), scratch_root(spark, "sheet-history"))
 
 
 def orders_missing_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +353,9 @@ def ingest_export_batch(spark: SparkSession, root: str) -> DataFrame:
     """Load the most recent upload on top of everything uploaded before it."""
     t = _t(spark, root)
     src_file, tag = ingest.newest_file(t)
-    return ingest.ingest_export_batch(t, src_file, tag, scratch_root(spark, "ingest"))
+    out = scratch_root(spark, "ingest")
+    ingest.load_earlier_customers(t, src_file, tag, out)
+    return ingest.ingest_export_batch(t, src_file, tag, out)
 
 
 # Workbooks
