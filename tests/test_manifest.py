@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from orderloom.plans import queries as q
+from tests.conftest import rows_of
 
 NEW_D = "2025-12-31 10:00:05"
 NEW_O = "2025-12-31 10:00:02"
@@ -89,3 +90,26 @@ def test_all_batches_include_older_upload(spark, tables):
         per_batch.setdefault(str(r["batch_recorded_at"]), []).append(r)
     assert {k: _units(v) for k, v in per_batch.items()} == {
         "2025-12-30 09:00:00": {"사과": 10}, "2025-12-31 10:00:05": {"사과": 8, "배": 3}}
+
+
+def test_steps_of_the_newest_batch(spark, tables):
+    root = _build(tables)
+    assert rows_of(q.explode_skus(spark, root), "order_key", "option_key", "sku_name", "sku_quantity") == [
+        ("A_11st", "OPT-1", "사과", 4), ("A_11st", "OPT-2", "배", 3), ("B_11st", "OPT-1", "사과", 4)]
+    assert rows_of(q.consolidate_by_address(spark, root), "order_keys", "sku_name", "sku_quantity") == [
+        ("A_11st", "배", 3), ("A_11st\nB_11st", "사과", 8)]
+    assert rows_of(q.order_manifest(spark, root), "order_key", "quantity", "sku_names", "sku_quantities") == [
+        ("A_11st", 1, "배", "3"), ("A_11st", 2, "사과", "4"), ("B_11st", 2, "사과", "4")]
+
+
+def test_arrays_over_all_batches_keep_deliveries_without_an_order(spark, tables):
+    rows = rows_of(q.order_manifest_arrays(spark, _build(tables)), "order_key", "quantity", "sku_names", "sku_quantities")
+    assert rows == [("A_11st", 1, ["배"], ["3"]), ("A_11st", 2, ["사과"], ["2"]), ("B_11st", 2, ["사과"], ["2"]),
+                    ("C_11st", None, [None], [None]), ("OLD_11st", 5, ["사과"], ["2"])]
+
+
+def test_audits_of_paired_batches(spark, tables):
+    root = _build(tables)
+    assert rows_of(q.orders_missing_delivery(spark, root), "side", "sheet_row", "order_key") == [("delivery", 13, "C_11st")]
+    assert rows_of(q.line_alignment_check(spark, root), "order_key", "order_lines", "delivery_lines", "aligned") == [
+        ("A_11st", 2, 2, True), ("B_11st", 1, 1, True), ("C_11st", 0, 1, False), ("OLD_11st", 1, 1, True)]
