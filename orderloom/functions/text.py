@@ -7,8 +7,12 @@ reading 'nan') all become ''.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode whitespace as Python's str.isspace() defines it (29 characters),
 # derived by rule so the set matches str.strip() exactly.
@@ -74,3 +78,9 @@ def sort_code(names: Column | str) -> Column:
     )
     usable = F.filter(kept, lambda item: strip_ws(item) != F.lit(""))
     return F.array_join(F.transform(usable, lambda item: F.substring(item, 1, 1)), "")
+
+
+@F.pandas_udf(StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), so that equal names written differently compare equal."""
+    return texts.map(lambda s: unicodedata.normalize("NFC", s), na_action="ignore")

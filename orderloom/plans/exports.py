@@ -91,20 +91,20 @@ def amount_parse_rejects(t: Tables) -> DataFrame:
     return bad.select("src_file", "src_row", "column", "value")
 
 
-def order_times(t: Tables) -> DataFrame:
-    """Order and payment times parsed with each marketplace's own format."""
+def timed_lines(t: Tables) -> DataFrame:
+    """Every loaded export line with its order and payment times, parsed with its marketplace's own format."""
     raw = raw_exports(t)
-    frames = []
-    for s in PLATFORMS:
-        c = od.order_candidates(raw[s.name], s)
-        frames.append(c.select(
-            "src_file", "src_row",
-            parse_local_time(F.col("ordered_at"), s.time_pattern, s.time_format).alias("ordered_ts"),
-            parse_local_time(F.col("paid_at"), s.time_pattern, s.time_format).alias("paid_ts"),
-            "uploaded_at"))
-    rows = union_all(frames)
-    return rows.select("src_file", "src_row", "ordered_ts", "paid_ts",
-                       hours_between(F.col("ordered_ts"), F.col("uploaded_at")).alias("lag_hours"))
+    return union_all([od.order_candidates(raw[s.name], s).select(
+        "platform", "src_file", "src_row",
+        parse_local_time(F.col("ordered_at"), s.time_pattern, s.time_format).alias("ordered_ts"),
+        parse_local_time(F.col("paid_at"), s.time_pattern, s.time_format).alias("paid_ts"),
+        "uploaded_at") for s in PLATFORMS])
+
+
+def order_times(t: Tables) -> DataFrame:
+    """Order and payment times, and the hours from order to upload."""
+    return timed_lines(t).select("src_file", "src_row", "ordered_ts", "paid_ts",
+                                 hours_between(F.col("ordered_ts"), F.col("uploaded_at")).alias("lag_hours"))
 
 
 # Reports -----------------------------------------------------------------

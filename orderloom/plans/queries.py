@@ -14,7 +14,7 @@ from orderloom.operators.catalogue import Tables
 from orderloom.operators.customers import CUSTOMER_COLUMNS
 from orderloom.operators.deliveries import DELIVERY_COLUMNS
 from orderloom.operators.orders import ORDER_COLUMNS
-from orderloom.plans import audits, exports, ingest
+from orderloom.plans import audits, exports, followups, ingest
 from orderloom.plans import newest_batch as nb
 from orderloom.session import scratch_root
 from orderloom.sources import workbooks as wbk
@@ -384,3 +384,42 @@ def promote_header(spark: SparkSession, root: str) -> DataFrame:
 def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Load every uploaded workbook into fresh tables; one report row per workbook, refused ones with the reason."""
     return ingest.ingest_workbooks(_t(spark, root), scratch_root(spark, "workbooks"))
+
+
+# Follow-ups
+
+
+def relay_number_recipients(spark: SparkSession, root: str) -> DataFrame:
+    return followups.relay_number_recipients(_t(spark, root))
+
+
+def courier_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return followups.courier_bookings(_t(spark, root))
+
+
+def late_uploads(spark: SparkSession, root: str) -> DataFrame:
+    return followups.late_uploads(_t(spark, root))
+
+
+def lost_orders(spark: SparkSession, root: str) -> DataFrame:
+    return followups.lost_orders(_t(spark, root))
+
+
+def settlement_vs_stored(spark: SparkSession, root: str) -> DataFrame:
+    return followups.settlement_vs_stored(_t(spark, root))
+
+
+def option_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return followups.option_match_suggestions(_t(spark, root))
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    return followups.customer_identities(_t(spark, root))
+
+
+def skus_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    return followups.skus_ordered_together(_t(spark, root))
+
+
+def bulk_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    return followups.bulk_buyer_share(_t(spark, root))
