@@ -3,16 +3,18 @@
 The standard library's parser reports tags and text as it reads a page. They
 are gathered into lines, one for each block of the layout. The ratio of text
 to tags of each line is smoothed over its neighbours with a Gaussian, and
-lines above the threshold form the content clusters. The part of the page
-(its article, or the body where it has none) that holds most of the
-clustered text is the main one; all its lines count, also short ones
-between long ones, except those inside menus, forms, notices and the like.
+lines above the threshold form the content clusters. The clusters decide which
+regions of the page are kept; short lines between them and beside them in the
+same region belong to the text. Elements help with the borders: an article is
+one region, lists of links are no prose, and menus, forms, notices and the
+like stand aside.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,9 @@ MARKS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that lay out a region; other blocks only shape the text in it.
+REGIONS = frozenset("article body center details div fieldset form main section td th".split())
 # An open element of the first kind ends when one of the second begins.
 CLOSED_BY = {
     "p": BLOCKS - {"body", "html"}, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -50,26 +55,51 @@ CLOSED_BY = {
     "option": frozenset(["option"]), "head": frozenset(["body"]),
 }
 SIGMA = 1.5
+# Characters for each tag from which on a line is plain prose; one very long line then does not lift the threshold.
+PROSE = 100
 MARK = regex.compile(r"[\p{L}\p{N}]+")
 
 
+class Element(NamedTuple):
+    """An open element and what its text belongs to."""
+
+    tag: str = ""
+    aside: bool = False
+    part: int = 0  # number of its article, 0 outside
+    block: str = ""  # the block that its text stands in
+    region: int = 0  # the region around that block
+    inner: int = 0  # the region around blocks in this element
+    linked: bool = False
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    links: int
+    linked: int  # characters in links
+    place: Element
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page with their tags, main part and whether they stand aside."""
+    """Collects the lines of a page with their tags, links and place."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, stands aside, number of its main part
-        self.parts = 0
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, main part (-1: aside)
+        self.open: list[Element] = []
+        self.parts = self.regions = 0
+        self.lines: list[Line] = []
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.links = self.linked = 0
+
+    def _place(self) -> Element:
+        return self.open[-1] if self.open else Element()
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text or self.tags:
-            aside, part = self.open[-1][1:] if self.open else (False, 0)
-            self.lines.append((text, self.tags, -1 if aside else part))
-        self.text, self.tags = [], 0
+        if text:
+            self.lines.append(Line(text, self.tags, self.links, self.linked, self._place()))
+        self.text = []
+        self.tags = self.links = self.linked = 0
 
     def _close(self, at: int) -> None:
         self._end_line()
@@ -80,7 +110,7 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         self.tags += 1
         for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
+            name = self.open[at].tag
             if tag in CLOSED_BY.get(name, ()):
                 self._close(at)
                 break
@@ -90,7 +120,8 @@ class PageLines(HTMLParser):
             if tag == "hr":
                 self._end_line()
             return
-        aside, part = self.open[-1][1:] if self.open else (False, 0)
+        around = self._place()
+        part = around.part
         outside = tag in ASIDE or tag == "header" and not part
         if attrs and not outside and tag not in ("html", "body"):
             for name, value in attrs:
@@ -102,13 +133,21 @@ class PageLines(HTMLParser):
         if tag in ARTICLES and not part:
             self.parts += 1
             part = self.parts
-        self.open.append((tag, aside or outside, part))
+        link = tag == "a" and any(name == "href" for name, _ in attrs)
+        self.links += link
+        block, region, inner = around.block, around.region, around.inner
+        if tag in BLOCKS:
+            block, region = tag, inner
+            if tag in REGIONS:
+                self.regions += 1
+                inner = self.regions
+        self.open.append(Element(tag, around.aside or outside, part, block, region, inner, around.linked or link))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                if tag in BLOCKS or self.open[at][1]:
+            if self.open[at].tag == tag:
+                if tag in BLOCKS or self.open[at].aside:
                     self._close(at)
                 else:
                     del self.open[at]
@@ -116,14 +155,46 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if self._place().linked:
+            self.linked += len(data.strip())
 
 
-def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """Which lines stand out by their smoothed text-to-tag ratio."""
+def content_lines(ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines stand out by their smoothed text-to-tag ratio, and which of them also by their own."""
+    ratios = np.minimum(ratios, PROSE)
     reach = np.arange(-4, 5)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
-    smooth = np.convolve(np.pad(ratios, 4, mode="edge"), kernel / kernel.sum(), mode="valid")
-    return smooth >= smooth.mean()
+    smooth = np.convolve(np.pad(ratios, 4), kernel / kernel.sum(), mode="valid")
+    threshold = smooth.mean() * (1 - 1e-9)
+    return smooth >= threshold, (smooth >= threshold) & (ratios >= threshold)
+
+
+def link_lists(lines: list[Line]) -> np.ndarray:
+    """Which lines are mostly links and hold or follow or precede another link."""
+    linked = [2 * x.linked > len(x.text) and x.place.block not in HEADINGS for x in lines]
+    near = zip([False, *linked], linked, [*linked[1:], False], lines)
+    return np.array([own and (before or after or x.links > 1) for before, own, after, x in near], bool)
+
+
+def with_short_lines(lines: list[Line], core: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """Add to the core of the clusters the short lines that belong to it.
+
+    These are the lines between two of its lines, and before and after them
+    the rest of an article, or headings and blocks of the same kind in the same
+    region. Lists of links count only inside the text of one region.
+    """
+    places = [x.place for x in lines]
+    at = np.flatnonzero(core).tolist()
+    kinds = {(places[i].region, places[i].block) for i in at}
+    regions = {region for region, _ in kinds}
+    keep = core | np.array([
+        not listed and (p.part > 0 or (p.region, p.block) in kinds or p.block in HEADINGS and p.region in regions)
+        for p, listed in zip(places, lists)
+    ], bool)
+    for a, b in zip(at, at[1:]):
+        one = places[a].region == places[b].region or 0 < places[a].part == places[b].part
+        keep[a:b] |= one | ~lists[a:b]
+    return keep
 
 
 def main_text(html: str | None) -> str:
@@ -134,16 +205,24 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page._end_line()
-    lines = [x for x in page.lines if x[0] and x[2] >= 0]
+    lines = [x for x in page.lines if not x.place.aside]
     if not lines:
         return ""
-    chosen = content_lines(np.array([len(t) / max(tags, 1) for t, tags, _ in lines], float))
-    weight: dict[int, int] = {}
-    for (text, _, part), inside in zip(lines, chosen):
-        weight[part] = weight.get(part, 0) + len(text) * bool(inside)
-    articles = {p: w for p, w in weight.items() if p}  # text beside a marked article is not part of it
-    best = max(articles or weight, key=lambda p: (weight[p], -p))
-    return "\n".join(text for text, _, part in lines if part == best)
+    clusters, core = content_lines(np.array([len(x.text) / max(x.tags, 1) for x in lines], float))
+    lists = link_lists(lines)
+    size = np.array([len(x.text) for x in lines])
+    part = np.array([x.place.part for x in lines])
+    for p in np.unique(part[part > 0]):  # an article that consists of links is kept with them
+        if 2 * size[lists & (part == p)].sum() > size[part == p].sum():
+            lists[part == p] = False
+    core = core & ~lists if (core & ~lists).any() else core if core.any() else clusters
+    weight = {int(p): int(size[clusters & (part == p)].sum()) for p in np.unique(part[part > 0])}
+    # Text beside articles is not part of them, unless it outweighs them.
+    if weight and size[core & (part == 0)].sum() <= size[core & (part > 0)].sum():
+        best = max(weight, key=lambda p: (weight[p], -p))
+        inside = np.flatnonzero(part == best)
+        lines, core, lists = [lines[i] for i in inside], core[inside], lists[inside]
+    return "\n".join(x.text for x, kept in zip(lines, with_short_lines(lines, core, lists)) if kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -175,6 +175,18 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in extract_main_text(df).collect()} == {1: want, 2: ""}
 
 
+# A made-up page without an article and without telling class names.
+PLAIN_PAGE = """<body><div class="x1"><ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Shop</a></ul></div>
+<div class="x2">We have moved.</div><div class="x3"><h1>Rivers</h1><p>{0}</p><p>So it was.</p><ul><li>One</ul><p>{0}</p><p>End.</p></div>
+<div class="x4"><h3>More</h3><a href=/1>First of the other stories</a> <a href=/2>Second of the other stories</a></div>
+<div class="x5">All rights reserved.</div></body>""".format("The river rose over its banks again and the bridge was closed. " * 4)
+
+
+def test_main_text_without_article():
+    long = ("The river rose over its banks again and the bridge was closed. " * 4).strip()
+    assert main_text(PLAIN_PAGE).split("\n") == ["Rivers", long, "So it was.", "One", long, "End."]
+
+
 def test_quality_on_unseen_texts(spark):
     r = random.Random(4)
     rows = [(i, sentence(r, 60) + "." if i % 2 else sentence(r, 60).replace(" ", " ### ").upper()) for i in range(400)]
