@@ -34,16 +34,22 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of the article.
 ASIDE = frozenset(
-    "aside audio button canvas dialog footer form head iframe math menu nav noscript object script search select "
+    "aside audio button canvas dialog footer head iframe math menu nav noscript object script search select "
     "style svg template textarea title video".split()
 )
-# Words in class, id or role that mark such parts.
+# Words in class, id or role that mark such parts, as <form> does. They also occur in names of what surrounds the text.
 MARKS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies disqus footer hidden masthead menu modal nav navbar navigation newsletter notice "
-    "notices pagination popup promo promoted promotion related replies search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs complementary contentinfo cookie cookies footer hidden masthead menu modal nav navbar "
+    "navigation newsletter notice notices pagination popup search share sharing sidebar signup social subscribe toolbar "
+    "widget".split()
 )
+# Words that mark what may be longer than the text itself, and hold articles of its own.
+ADDED = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promoted promotion related replies "
+    "sponsor sponsored".split()
+)
+# A name with one of these words tells about an element's contents or state: with-sidebar, no-comments.
+ABOUT = frozenset("has no not open with without".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that lay out a region; other blocks only shape the text in it.
@@ -70,6 +76,15 @@ class Element(NamedTuple):
     region: int = 0  # the region around that block
     inner: int = 0  # the region around blocks in this element
     linked: bool = False
+    mark: int = 0  # the innermost marked element around, 0 for none
+
+
+class Mark(NamedTuple):
+    """An element whose name suggests that it stands aside."""
+
+    around: int = 0  # the marked element around it
+    added: bool = False
+    free: bool = False  # whether it stands outside of all articles
 
 
 class Line(NamedTuple):
@@ -80,6 +95,19 @@ class Line(NamedTuple):
     place: Element
 
 
+def marked_as(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether class, id or role hold a word of MARKS or ADDED, and whether one of ADDED."""
+    marked = added = False
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            for word in value.lower().split():
+                words = MARK.findall(word)
+                if ABOUT.isdisjoint(words):
+                    added |= not ADDED.isdisjoint(words)
+                    marked |= not MARKS.isdisjoint(words)
+    return marked or added, added
+
+
 class PageLines(HTMLParser):
     """Collects the lines of a page with their tags, links and place."""
 
@@ -88,6 +116,7 @@ class PageLines(HTMLParser):
         self.open: list[Element] = []
         self.parts = self.regions = 0
         self.lines: list[Line] = []
+        self.marks = [Mark()]
         self.text: list[str] = []
         self.tags = self.links = self.linked = 0
 
@@ -123,12 +152,15 @@ class PageLines(HTMLParser):
         around = self._place()
         part = around.part
         outside = tag in ASIDE or tag == "header" and not part
+        marked = added = False
         if attrs and not outside and tag not in ("html", "body"):
-            for name, value in attrs:
-                if name in ("class", "id", "role") and value:
-                    outside |= not MARKS.isdisjoint(MARK.findall(value.lower()))
-                outside |= name == "hidden" or name == "aria-hidden" and value == "true"
-        if tag in BLOCKS or outside:
+            outside = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+            marked, added = marked_as(attrs)
+        mark = around.mark
+        if marked or tag == "form":
+            self.marks.append(Mark(mark, added, not part))
+            mark = len(self.marks) - 1
+        if tag in BLOCKS or outside or marked:
             self._end_line()
         if tag in ARTICLES and not part:
             self.parts += 1
@@ -141,13 +173,14 @@ class PageLines(HTMLParser):
             if tag in REGIONS:
                 self.regions += 1
                 inner = self.regions
-        self.open.append(Element(tag, around.aside or outside, part, block, region, inner, around.linked or link))
+        self.open.append(Element(tag, around.aside or outside, part, block, region, inner, around.linked or link, mark))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].tag == tag:
-                if tag in BLOCKS or self.open[at].aside:
+                marked = self.open[at].mark != (self.open[at - 1].mark if at else 0)
+                if tag in BLOCKS or self.open[at].aside or marked:
                     self._close(at)
                 else:
                     del self.open[at]
@@ -159,14 +192,52 @@ class PageLines(HTMLParser):
             self.linked += len(data.strip())
 
 
-def content_lines(ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which lines stand out by their smoothed text-to-tag ratio, and which of them also by their own."""
-    ratios = np.minimum(ratios, PROSE)
+def content_lines(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines stand out by their own text-to-tag ratio or the smoothed one, and which by both."""
+    ratios = np.array([min(len(x.text) / max(x.tags, 1), PROSE) for x in lines], float)
     reach = np.arange(-4, 5)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
-    smooth = np.convolve(np.pad(ratios, 4), kernel / kernel.sum(), mode="valid")
+    smooth = np.convolve(np.pad(ratios, 4, constant_values=ratios.mean()), kernel / kernel.sum(), mode="valid")
     threshold = smooth.mean() * (1 - 1e-9)
-    return smooth >= threshold, (smooth >= threshold) & (ratios >= threshold)
+    return (smooth >= threshold) | (ratios >= threshold), (smooth >= threshold) & (ratios >= threshold)
+
+
+def beside_marks(lines: list[Line], marks: list[Mark], articles: bool) -> list[Line]:
+    """The lines outside of the marked elements that stand aside.
+
+    Names are only a hint. An element that holds the articles of the page or
+    most of its clustered text is part of the layout around the text, and so
+    are all of them where they hold most of it together.
+    """
+    if not any(x.place.mark for x in lines):
+        return lines
+    clusters, _ = content_lines(lines)
+    weight = [len(x.text) * int(c) * (x.place.block not in HEADINGS) for x, c in zip(lines, clusters)]
+    around: list[list[int]] = [[]]  # each marked element with those around it
+    for m, mark in enumerate(marks[1:], 1):
+        around.append([m, *around[mark.around]])
+    held, with_articles = [0] * len(marks), set()
+    for x, w in zip(lines, weight):
+        for m in around[x.place.mark]:
+            held[m] += w
+            if x.place.part and marks[m].free:
+                with_articles.add(m)
+    unmarked = sum(w for x, w in zip(lines, weight) if x.place.part and not x.place.mark)
+
+    def is_layout(m: int) -> bool:
+        if m in with_articles:
+            return not unmarked or not marks[m].added and held[m] >= unmarked
+        return not marks[m].added and not (marks[m].free and unmarked) and 2 * held[m] > sum(weight)
+
+    aside = {m for m in range(1, len(marks)) if not is_layout(m)}
+    hints = {m for m in aside if not marks[m].added and not (marks[m].free and unmarked)}
+    stays = sum(w for x, w in zip(lines, weight) if aside.isdisjoint(around[x.place.mark]))
+    freed = sum(w for x, w in zip(lines, weight) if (aside - hints).isdisjoint(around[x.place.mark]))
+    if freed > 2 * stays:
+        aside -= hints
+    if not freed:  # all text is in elements with such names
+        aside = {m for m in aside if marks[m].free and articles}
+    return [x for x in lines if aside.isdisjoint(around[x.place.mark])]
 
 
 def link_lists(lines: list[Line]) -> np.ndarray:
@@ -205,10 +276,10 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page._end_line()
-    lines = [x for x in page.lines if not x.place.aside]
+    lines = beside_marks([x for x in page.lines if not x.place.aside], page.marks, page.parts > 0)
     if not lines:
         return ""
-    clusters, core = content_lines(np.array([len(x.text) / max(x.tags, 1) for x in lines], float))
+    clusters, core = content_lines(lines)
     lists = link_lists(lines)
     size = np.array([len(x.text) for x in lines])
     part = np.array([x.place.part for x in lines])
@@ -216,12 +287,12 @@ def main_text(html: str | None) -> str:
         if 2 * size[lists & (part == p)].sum() > size[part == p].sum():
             lists[part == p] = False
     core = core & ~lists if (core & ~lists).any() else core if core.any() else clusters
-    weight = {int(p): int(size[clusters & (part == p)].sum()) for p in np.unique(part[part > 0])}
-    # Text beside articles is not part of them, unless it outweighs them.
-    if weight and size[core & (part == 0)].sum() <= size[core & (part > 0)].sum():
-        best = max(weight, key=lambda p: (weight[p], -p))
-        inside = np.flatnonzero(part == best)
-        lines, core, lists = [lines[i] for i in inside], core[inside], lists[inside]
+    # Articles without clusters are teasers. Text beside the others is not part of them, unless it outweighs them.
+    inside = np.isin(part, part[clusters & (part > 0)])
+    if not inside.any() or size[core & (part == 0)].sum() > size[core & inside].sum():
+        inside |= part == 0
+    at = np.flatnonzero(inside)
+    lines, core, lists = [lines[i] for i in at], core[at], lists[at]
     return "\n".join(x.text for x, kept in zip(lines, with_short_lines(lines, core, lists)) if kept)
 
 

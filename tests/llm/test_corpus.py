@@ -187,6 +187,31 @@ def test_main_text_without_article():
     assert main_text(PLAIN_PAGE).split("\n") == ["Rivers", long, "So it was.", "One", long, "End."]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content with-sidebar"><article><h1>A</h1><p>{0}</p></article><div class="sidebar">Also</div></div>',
+    '<div class="sidebar-layout"><article><h1>A</h1><p>{0}</p></article><div class="sidebar">Also</div></div>',
+    '<article class="post no-comments"><h1>A</h1><p>{0}</p></article><div class="comments"><article>Nice!</article></div>',
+    '<form action="/"><div class="menu"><a href="/">Home</a></div><div><h1>A</h1><p>{0}</p></div></form>',
+    '<main><div class="text-widget"><h1>A</h1><p>{0}</p></div><div class="widget">Also</div></main>',
+])
+def test_main_text_inside_marked_elements(page):
+    text = "The river rose over its banks again and the bridge was closed."
+    assert main_text(f"<body>{page.format(text)}</body>") == f"A\n{text}"
+
+
+def test_main_text_in_many_marked_elements():
+    texts = [f"The river rose over its banks on day {i} and the bridge was closed." for i in range(5)]
+    page = "".join(f'<div class="text-widget"><p>{t}</p></div>' for t in texts)
+    assert main_text(f"<body>{page}</body>").split("\n") == texts
+
+
+def test_main_text_of_several_articles():
+    texts = [f"The river rose over its banks on day {i} and the bridge was closed." for i in range(4)]
+    articles = "".join(f'<article class="post"><h2>Day {i}</h2><p>{t}</p></article>' for i, t in enumerate(texts))
+    want = [x for i, t in enumerate(texts) for x in (f"Day {i}", t)]
+    assert main_text(f"<body><p>Diary</p>{articles}</body>").split("\n") == want
+
+
 def test_quality_on_unseen_texts(spark):
     r = random.Random(4)
     rows = [(i, sentence(r, 60) + "." if i % 2 else sentence(r, 60).replace(" ", " ### ").upper()) for i in range(400)]
