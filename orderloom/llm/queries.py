@@ -16,7 +16,7 @@ from orderloom.llm.language import count_runs, predict_language
 from orderloom.llm.quality import QualityModel, fit_quality, score_quality, with_statistics
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.sharding import assign_shards
-from orderloom.llm.training_order import in_training_order, pack_sequences
+from orderloom.llm.training_order import in_training_order, pack_sequences, write_shards
 from orderloom.session import scratch_root
 from orderloom.sources.tables import read_table
 
@@ -60,9 +60,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as packed token sequences in the order in which training reads them."""
+    """All documents as packed token sequences in the order in which training reads them.
+
+    The shard files are written to ``training-shards-*`` in the shared folder;
+    each row tells the shard and the record that hold it.
+    """
     packed = pack_sequences(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    return in_training_order(packed, ORDER_KEY)
+    ordered = in_training_order(packed, ORDER_KEY)
+    write_shards(ordered, scratch_root(spark, "training-shards"))
+    return ordered
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

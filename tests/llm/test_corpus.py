@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -19,9 +21,11 @@ from orderloom.llm.html_text import extract_main_text, main_text
 from orderloom.llm.jaccard import near_duplicate_groups
 from orderloom.llm.language import count_runs, predict_language
 from orderloom.llm.quality import fit_quality, score_texts, with_statistics
+from orderloom.llm.queries import training_sequences
 from orderloom.llm.repeats import BlindTrie, remove_repeats
 from orderloom.llm.sharding import assign_shards
 from orderloom.llm.training_order import in_training_order, pack_sequences, permute, record_type, write_shards
+from orderloom.session import ensure_checkpoint_dir
 
 DOCS = "doc_id long, text string, extra string"
 
@@ -160,6 +164,18 @@ def test_shards_hold_every_token_in_order(spark, docs, tmp_path):
     assert read == [bytes(r.tokens) for r in rows]
 
 
+def test_training_sequences_are_written_to_shards(spark, docs, tables):
+    root = tables("documents", [{"doc_id": i, "text": t} for i, t in docs])
+    shards = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    before = set(shards.glob("training-shards-*"))
+    rows = training_sequences(spark, root).collect()
+    (written,) = set(shards.glob("training-shards-*")) - before
+    assert rows
+    for r in rows:
+        (part,) = (written / f"shard={r.shard}").glob("part-*")
+        assert np.fromfile(part, record_type(1024))["ids"][r.record].tobytes() == bytes(r.tokens)
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header><h2>Site</h2></header>
 <nav><ul><li><a href=/>Home</a></ul></nav><div class="ad">Buy &amp; go</div><article><h1>Big&nbsp; news</h1>
 <p>First <b>long</b>\n paragraph &lt;here&gt;<br>with more words in it.<p>Of.</p><aside>Also read</aside>
