@@ -5,6 +5,7 @@ first. Vectors at a small angle have almost the same description, so only
 vectors that share at least three of their eight nearest pivots are compared.
 Each pivot has a list of the vectors near it; pairs are compared in the list of
 the first pivot that they share, so every pair is compared and counted once.
+Vectors with different numbers of components have pivots and lists of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
@@ -31,18 +32,19 @@ LEAST_SHARED = 3
 BLOCK_VECTORS = 1000
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows with a usable vector, and these vectors at length 1 in double precision."""
-    rows, out = [], []
+def unit_vectors(column: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each number of components the rows with a usable vector, and these vectors at length 1 in double precision."""
+    found: dict[int, tuple[list[int], list[np.ndarray]]] = {}
     for i, v in enumerate(column.to_pylist()):
         if v and None not in v:
             x = np.array(v, np.float64)
             largest = np.abs(x).max()
             if np.isfinite(largest) and largest > 0:
                 x = x / largest
+                rows, out = found.setdefault(len(x), ([], []))
                 rows.append(i)
                 out.append(x / np.sqrt(x @ x))
-    return np.array(rows, np.int64), np.array(out)
+    return {n: (np.array(rows, np.int64), np.array(out)) for n, (rows, out) in found.items()}
 
 
 def separate(units: np.ndarray) -> np.ndarray:
@@ -61,34 +63,38 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     other rows a vector is linked with, component_id is the smallest vec_id that
     links reach, and kept marks the row that stands for its component. Null and
     zero vectors and those with a null or non-finite component are linked with
-    nothing, as are rows without vec_id and vectors of another length than most. The pivots are up to 256 vectors that lie apart, out of 1024 chosen by a hash
-    of their id; all vectors are indexed.
+    nothing, as are rows without vec_id. Vectors are compared with those of as
+    many components. For each such number the pivots are up to 256 vectors that
+    lie apart, out of 1024 chosen by a hash of their id; all vectors are indexed.
     """
     spark = df.sparkSession
     ship_package(spark)
     rows = df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("v"))
     usable = rows.where("vec_id is not null and v is not null and size(v) > 0")
-    lengths = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("v") == (lengths["n"] if lengths else 0))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()
-    units = unit_vectors(sample.column("v").combine_chunks())[1] if sample.num_rows else np.zeros((0, 1))
-    pivots = spark.sparkContext.broadcast(separate(units))
+    usable = usable.withColumns({"n": F.size("v"), "at": F.xxhash64("vec_id")})
+    lengths = usable.groupBy("n").agg(F.count("*").alias("rows"))
+    # About twice as many as needed are drawn, so that no task sorts all vectors.
+    drawn = usable.join(F.broadcast(lengths), "n").where(F.col("at") / 2.0**64 + 0.5 <= 2.0 * SAMPLE / F.col("rows"))
+    nth = F.row_number().over(Window.partitionBy("n").orderBy("at", "vec_id"))
+    sample = drawn.withColumn("nth", nth).where(F.col("nth") <= SAMPLE).orderBy("n", "nth").select("v").toArrow()
+    units = unit_vectors(sample.column("v").combine_chunks()) if sample.num_rows else {}
+    pivots = spark.sparkContext.broadcast({n: separate(x) for n, (_, x) in units.items()})
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near = min(NEAREST, len(pivots.value))
         for batch in batches:
-            at, units = unit_vectors(batch.column(1))
-            if near and len(at):
-                order = np.argsort(-(units @ pivots.value.T), axis=1, kind="stable")[:, :near]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at)), pa.array(list(order.astype(np.int32)), pa.list_(pa.int32())),
-                     pa.array([u.tobytes() for u in units], pa.binary())], names=["vec_id", "nearest", "unit"],
-                )
+            for n, (at, units) in unit_vectors(batch.column(1)).items():
+                if n in pivots.value:
+                    order = np.argsort(-(units @ pivots.value[n].T), axis=1, kind="stable")[:, :NEAREST]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(at)), pa.array(list(order.astype(np.int32)), pa.list_(pa.int32())),
+                         pa.array([u.tobytes() for u in units], pa.binary())], names=["vec_id", "nearest", "unit"],
+                    )
 
     path = scratch_root(spark, "pivot-index")
-    usable.mapInArrow(index, "vec_id long, nearest array<int>, unit binary").write.parquet(path)
+    usable.select("vec_id", "v").mapInArrow(index, "vec_id long, nearest array<int>, unit binary").write.parquet(path)
     indexed = spark.read.schema("vec_id long, nearest array<int>, unit binary").parquet(path)
-    lists = indexed.withColumn("pivot", F.explode("nearest"))
+    lists = indexed.withColumn("pivot", F.explode("nearest")).withColumn(
+        "list", F.octet_length("unit").cast("long") * PIVOTS + F.col("pivot"))
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         cells, ids = batch.column("cell").to_numpy(), batch.column("vec_id").to_numpy()
@@ -115,7 +121,7 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[a + own]), pa.array(n[own]), pa.array(ids[a + own[to]])], names=["a", "n", "b"])
 
-    cells = in_cells(lists, "pivot", "vec_id", BLOCK_VECTORS)
+    cells = in_cells(lists, "list", "vec_id", BLOCK_VECTORS)
     result = scratch_root(spark, "vector-links")
     compare_in_groups(cells, "cell", compare, "a long, n long, b long").write.parquet(result)
     links = spark.read.schema("a long, n long, b long").parquet(result)

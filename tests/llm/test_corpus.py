@@ -134,6 +134,16 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (200, 201, 202, 203))
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    r = np.random.default_rng(6)
+    rows = [(i, r.normal(size=16).tolist()) for i in range(40)] + [(40 + i, r.normal(size=8).tolist()) for i in range(10)]
+    rows += [(50, rows[3][1]), (51, rows[44][1]), (52, rows[44][1])]
+    got = {q.vec_id: (q.n_links, q.component_id) for q in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got[3] == got[50] == (1, 3)
+    assert got[44] == got[51] == got[52] == (2, 44)
+
+
 def test_shards_are_stable_and_gapless(spark):
     df = spark.range(5000).select(F.col("id").alias("doc_id")).union(spark.createDataFrame([(None,), (7,)], "doc_id long"))
     rows = assign_shards(df, "doc_id").collect()
