@@ -25,7 +25,7 @@ from orderloom.session import scratch_root, ship_package
 ORDERS = constants(48, 5)
 LEAST_AGREEING = 18
 SHARE = (75, 100)
-# Documents of a group that are verified together in one task, at most twice as many.
+# Documents of a group that are compared together in one task, at most twice as many.
 BLOCK_DOCS = 1500
 SETS = "doc_id long, n_shingles long, set_id long, firsts binary, keys array<long>"
 
@@ -71,12 +71,12 @@ def describe_sets(df: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _agreeing(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Links between sets that share a key and agree under enough orders."""
-    keys = batch.column("key").to_numpy()
+    """Links between sets of a cell, which share a key, that agree under enough orders."""
+    cells = batch.column("cell").to_numpy()
     nodes = batch.column("node").to_numpy()
     firsts = batch.column("firsts")
     links = []
-    for a, b in group_bounds(keys):
+    for a, b in group_bounds(cells):
         table = np.frombuffer(b"".join(firsts.slice(a, b - a).to_pylist()), np.uint8).reshape(b - a, len(ORDERS))
         own = spanning_links(b - a, lambda i, rest: (table[rest] == table[i]).sum(axis=1) >= LEAST_AGREEING)
         links += [(nodes[a + i], nodes[a + j]) for i, j in own]
@@ -131,7 +131,8 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     known = sets.where("n_shingles > 0 and doc_id is not null")
     distinct = known.groupBy("set_id").agg(F.min(F.struct("doc_id", "firsts", "keys")).alias("s"))
     keys = distinct.select(F.col("s.doc_id").alias("node"), "s.firsts", F.explode("s.keys").alias("key"))
-    alike = connected_components(compare_in_groups(keys, "key", _agreeing, "a long, b long"))
+    sharing = in_cells(keys, "key", "node", BLOCK_DOCS).select("cell", "node", "firsts")
+    alike = connected_components(compare_in_groups(sharing, "cell", _agreeing, "a long, b long"))
     texts = df.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     cells = in_cells(alike, "component", "node", BLOCK_DOCS).select("cell", "node").join(texts, "node")
     links = compare_in_groups(cells, "cell", _overlapping, "a long, b long")

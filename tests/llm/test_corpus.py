@@ -14,9 +14,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm import jaccard
 from orderloom.llm.bpe import encode_texts
 from orderloom.llm.contamination import drop_contaminated, find_contamination
 from orderloom.llm.embeddings import near_duplicate_vectors
+from orderloom.llm.groups import compare_in_groups
 from orderloom.llm.html_text import extract_main_text, main_text
 from orderloom.llm.jaccard import near_duplicate_groups
 from orderloom.llm.language import count_runs, predict_language
@@ -70,6 +72,22 @@ def test_near_duplicate_groups_match_all_pairs(spark, docs):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_near_duplicates_are_compared_in_small_blocks(spark, monkeypatch):
+    r = random.Random(7)
+    base = sentence(r, 200)
+    rows = [(i, f"{base} {sentence(r, 6)}") for i in range(60)]
+    sizes = []
+
+    def noted(df, column, compare, schema):
+        sizes.append(df.groupBy(column).count().agg(F.max("count")).first()[0])
+        return compare_in_groups(df, column, compare, schema)
+
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 10)
+    monkeypatch.setattr(jaccard, "compare_in_groups", noted)
+    assert {q.component_id for q in near_duplicate_groups(table(spark, rows)).collect()} == {0}
+    assert len(sizes) == 2 and max(sizes) < 45
+
+
 def test_repeats_match_all_substrings(spark, docs):
     raw = {i: (t or "").encode() for i, t in docs}
     seen = Counter(b[i : i + 200] for b in raw.values() for i in range(len(b) - 199))
