@@ -130,3 +130,10 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.
     for k in range(width):
         out += np.where(at + k < end, padded[at + k] * _PLACE[k], np.uint64(0))
     return mix(out), bounds
+
+
+def sums_of(values: np.ndarray) -> np.ndarray:
+    """Running sums like ``prefix_sums``, over any 64-bit values instead of bytes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", _BASE, len(values) + 1)[: len(values)], out=sums[1:])
+    return sums

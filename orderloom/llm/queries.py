@@ -13,6 +13,8 @@ from orderloom.llm.embeddings import near_duplicate_vectors
 from orderloom.llm.html_text import extract_main_text
 from orderloom.llm.jaccard import near_duplicate_groups
 from orderloom.llm.language import count_runs, predict_language
+from orderloom.llm.neighbour_graph import nearest_neighbours
+from orderloom.llm.periodic import collapse_runs, longest_run
 from orderloom.llm.quality import QualityModel, fit_quality, score_quality, with_statistics
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.sharding import assign_shards
@@ -121,3 +123,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the most repetitive one, and digests of all runs and of the rest."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = longest_run("runs")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.array_join(lines, "").alias("lines"),
+                        "collapsed").select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
