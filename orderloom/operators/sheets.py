@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import parse_amount
-from orderloom.functions.dates import sheet_time
+from orderloom.functions.dates import clock_seconds, sheet_time
 from orderloom.functions.text import clean
 
 # Longest gap between an upload's order rows and its delivery rows.
@@ -85,7 +85,7 @@ def pair_batches(delivery_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     d = batch_times(delivery_rows).select(F.col("logged_at").alias("delivery_logged_at"),
                                           F.col("ts").alias("batch_recorded_at"))
     o = batch_times(order_rows).select(F.col("logged_at").alias("order_logged_at"), F.col("ts").alias("order_batch_at"))
-    secs = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
+    secs = lambda c: clock_seconds(F.col(c))
     d_b = d.withColumn("bucket", F.explode(F.array(
         F.floor(secs("batch_recorded_at") / PAIRING_WINDOW_SECONDS),
         F.floor(secs("batch_recorded_at") / PAIRING_WINDOW_SECONDS) - 1)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import copy_amount, parse_amount
-from orderloom.functions.dates import sheet_time
+from orderloom.functions.dates import clock_seconds, sheet_time
 from orderloom.functions.text import clean, clean_name, strip_ws
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.customers import stored_customers
@@ -120,7 +120,7 @@ def batch_inventory(t: Tables) -> DataFrame:
     # Customers stamped in [ref - 10 s, ref]: an equi-join on 10-second buckets.
     cust = t.raw("customer_sheet").select(sheet_time(clean(F.col("logged_at"))).alias("ts")).groupBy("ts").agg(
         F.count(F.lit(1)).alias("n"))
-    secs = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
+    secs = lambda c: clock_seconds(F.col(c))
     cust_b = cust.withColumn("bucket", F.floor(secs("ts") / PAIRING_WINDOW_SECONDS))
     refs = inv.select("delivery_logged_at", "ref_at").withColumn("bucket", F.explode(F.array(
         F.floor(secs("ref_at") / PAIRING_WINDOW_SECONDS), F.floor(secs("ref_at") / PAIRING_WINDOW_SECONDS) - 1)))

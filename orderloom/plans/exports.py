@@ -96,8 +96,8 @@ def timed_lines(t: Tables) -> DataFrame:
     raw = raw_exports(t)
     return union_all([od.order_candidates(raw[s.name], s).select(
         "platform", "src_file", "src_row",
-        parse_local_time(F.col("ordered_at"), s.time_pattern, s.time_format).alias("ordered_ts"),
-        parse_local_time(F.col("paid_at"), s.time_pattern, s.time_format).alias("paid_ts"),
+        parse_local_time(F.col("ordered_at"), s.time_pattern).alias("ordered_ts"),
+        parse_local_time(F.col("paid_at"), s.time_pattern).alias("paid_ts"),
         "uploaded_at") for s in PLATFORMS])
 
 

@@ -3,18 +3,22 @@
 Tables are Parquet datasets partitioned by ``batch`` (the export file a row
 came from; stored sheet rows use ``customer_sheet``). Writes overwrite only
 the partitions they carry, so re-running a file replaces its batch instead
-of adding it twice, and an empty result adds nothing.
+of adding it twice. A batch that was loaded again and has no rows any more is
+emptied, so a table holds exactly what the last load of each file gave.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.operators import customers as cu
 from orderloom.operators import manifest as mf
@@ -35,23 +39,44 @@ REPORT_COLUMNS = ["src_file", "platform", "uploaded_at", "new_customers", "order
                   "manifest_rows"]
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str = "batch", gather: bool = True) -> DataFrame:
-    """Replace the partitions present in ``df``, leave other batches as they are, and return the table.
+def partition_name(batch: str) -> str:
+    """The folder in which Spark keeps a batch."""
+    return "batch=" + re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", batch)
 
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table of batches; without rows before the first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def write_batches(df: DataFrame, path: str, gather: bool = True, loaded: Callable[[str], bool] | None = None) -> DataFrame:
+    """Replace the batches present in ``df``, leave other batches as they are, and return the table.
+
+    ``loaded`` tells by its folder name whether a batch belongs to this load. One
+    that does and has no rows in ``df`` is emptied; as a rule, few or none are.
     Rows are gathered by batch first, so a batch is a few files however many
     tasks made it; rows read from a table of the same batches need no
     gathering. The table is read with the columns of ``df``, so it can be
     empty.
     """
-    rows = df.hint("rebalance", batch_col) if gather else df
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    before = set(read_batches(spark, path, df.schema).inputFiles()) if loaded else set()
+    rows = df.hint("rebalance", "batch") if gather else df
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    if before:
+        untouched = before.intersection(read_batches(spark, path, df.schema).inputFiles())
+        for folder in sorted({unquote(file).rpartition("/")[0] for file in untouched}):
+            if loaded(folder.rpartition("/")[2]):
+                spark.createDataFrame([], df.drop("batch").schema).write.mode("overwrite").parquet(folder)
+    return read_batches(spark, path, df.schema)
 
 
 def write_batch(df: DataFrame, path: str, batch: str) -> DataFrame:
     """Replace one batch of a table and return its rows; an empty ``df`` leaves the batch empty."""
-    folder = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", batch)
-    one = f"{path}/batch={folder}"
+    one = f"{path}/{partition_name(batch)}"
     df.hint("rebalance").write.mode("overwrite").parquet(one)
     return df.sparkSession.read.schema(df.schema).parquet(one)
 
@@ -86,10 +111,7 @@ def export_batch_manifest(t: Tables) -> DataFrame:
 
 def customer_table(t: Tables, out_root: str) -> DataFrame:
     """The customers that loads have added so far; empty before the first one."""
-    try:
-        table = t.spark.read.schema(CUSTOMER_TABLE).parquet(f"{out_root}/customers")
-    except AnalysisException:
-        table = t.spark.createDataFrame([], CUSTOMER_TABLE)
+    table = read_batches(t.spark, f"{out_root}/customers", CUSTOMER_TABLE)
     return table.where(F.col("origin") == F.lit("export"))
 
 
@@ -103,14 +125,15 @@ def load_customer_sheet(t: Tables, out_root: str) -> None:
     """Put the stored customers in the customers table, as a batch of their own."""
     stored = cu.stored_customers(t.raw("customer_sheet")).select(
         *cu.CUSTOMER_COLUMNS, F.lit("stored").alias("origin"), F.lit(STORED_BATCH).alias("batch"))
-    write_batches(stored, f"{out_root}/customers")
+    write_batches(stored, f"{out_root}/customers", loaded=partition_name(STORED_BATCH).__eq__)
 
 
-def load_customers(candidates: DataFrame, known: DataFrame, out_root: str) -> None:
+def load_customers(candidates: DataFrame, known: DataFrame, out_root: str,
+                   loaded: Callable[[str], bool] | None = None) -> None:
     """Add the customers that are not known yet to the customers table, each under the file it came with."""
     added = cu.new_customers(candidates, known).select(
         *cu.CUSTOMER_COLUMNS, F.lit("export").alias("origin"), F.col("src_file").alias("batch"))
-    write_batches(added, f"{out_root}/customers")
+    write_batches(added, f"{out_root}/customers", loaded=loaded)
 
 
 def backfill_exports(t: Tables, out_root: str) -> DataFrame:
@@ -128,18 +151,26 @@ def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: lis
     written to a table of their own, and all others are made from it; the
     report counts the written partitions. ``files`` names the files in ``raw``
     when ``out_root`` holds others too: then only theirs are read, and the
-    customers that others added are known.
+    customers that others added are known. Without it the tables hold these
+    files alone afterwards.
     """
     here = F.lit(True) if files is None else F.col("batch").isin(files)
+    stored, own = partition_name(STORED_BATCH), set(map(partition_name, files or ()))
+
+    def loaded(folder: str) -> bool:
+        return folder != stored if files is None else folder in own
+
     specs = tuple(s for s in PLATFORMS if s.name in raw)
     batch = F.col("src_file").alias("batch")
-    lines = write_batches(od.platform_orders(t, raw, specs, whole=True).select("*", batch), f"{out_root}/lines").where(here)
-    load_customers(line_customers(lines), t.stored_mobiles if files is None else known_mobiles(t, out_root, files), out_root)
-    orders = write_batches(lines.select(*od.ORDER_COLUMNS, "batch"), f"{out_root}/orders", gather=False)
-    deliveries = write_batches(line_deliveries(lines).select("*", batch), f"{out_root}/deliveries", gather=False)
+    lines = od.platform_orders(t, raw, specs, whole=True).select("*", batch)
+    lines = write_batches(lines, f"{out_root}/lines", loaded=loaded).where(here)
+    known = t.stored_mobiles if files is None else known_mobiles(t, out_root, files)
+    load_customers(line_customers(lines), known, out_root, loaded)
+    orders = write_batches(lines.select(*od.ORDER_COLUMNS, "batch"), f"{out_root}/orders", gather=False, loaded=loaded)
+    deliveries = write_batches(line_deliveries(lines).select("*", batch), f"{out_root}/deliveries", gather=False, loaded=loaded)
     customers = customer_table(t, out_root)
     manifests = file_manifests(t, lines, cu.registry_details(t.raw("customer_sheet"), customers))
-    manifests = write_batches(manifests.select("*", batch), f"{out_root}/manifest")
+    manifests = write_batches(manifests.select("*", batch), f"{out_root}/manifest", loaded=loaded)
 
     report = platform_files(raw).select("src_file", "platform", "uploaded_at")
     for table, name in ((customers, "new_customers"), (orders, "order_rows"), (deliveries, "delivery_rows"),
@@ -154,7 +185,8 @@ def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
     """Load every uploaded workbook that can be used; one report row per workbook.
 
     Workbooks that cannot be opened, belong to no known marketplace or lack a
-    header are refused with that reason and load nothing. The cells are written
+    header are refused with that reason and load nothing; what an earlier version
+    of such a file had loaded is gone, as the report says. The cells are written
     once and read back, so no workbook is opened twice.
     """
     spark = t.spark
@@ -199,7 +231,7 @@ def load_earlier_customers(t: Tables, src_file: str, platform_tag: str, out_root
     raw = t.raw(spec.table)
     uploaded_at = raw.where(F.col("src_file") == F.lit(src_file)).agg(F.min("uploaded_at")).first()[0]
     earlier = raw.where(F.struct("uploaded_at", "src_file") < F.struct(
-        F.lit(uploaded_at).cast("timestamp_ntz").alias("uploaded_at"), F.lit(src_file).alias("src_file")))
+        F.lit(str(uploaded_at)).cast("timestamp_ntz").alias("uploaded_at"), F.lit(src_file).alias("src_file")))
     load_customers(cu.customer_lines(earlier, spec), t.stored_mobiles, out_root)
 
 
@@ -240,16 +272,18 @@ def ingest_export_batch(t: Tables, src_file: str, platform_tag: str, out_root: s
 
 
 def publish_manifest(manifest: DataFrame, table_path: str, batch_id: str, csv_path: str | None = None) -> DataFrame:
-    """Append a packing list (17 text columns, in position order) to the consolidated table.
+    """Append a packing list (17 text columns and position) to the consolidated table.
 
-    The rows go to the batch's own partition, so publishing the same batch
-    again replaces them; an empty packing list adds nothing. Returns the whole
-    table. With
-    ``csv_path`` a quoted text copy is written too, newlines kept inside cells.
+    ``batch_id`` is the record time of the upload it was made from. The rows go to
+    that batch's own partition: lists of other uploads stay, and publishing one
+    again replaces it. An upload without anything to pack adds nothing. Returns
+    the whole table, with ``batch``. With ``csv_path`` a quoted text copy of the
+    list is written too, newlines kept inside cells.
     """
-    ordered = manifest.orderBy("position").select(*mf.MANIFEST_COLUMNS, "position")
-    table = write_batches(ordered.withColumn("batch", F.lit(batch_id)), table_path)
+    ordered = manifest.orderBy("position").select(*mf.MANIFEST_COLUMNS, "position", F.lit(batch_id).alias("batch"))
+    table = write_batches(ordered, table_path, gather=False, loaded=partition_name(batch_id).__eq__)
     if csv_path:
-        (ordered.select(*mf.MANIFEST_COLUMNS).write.mode("overwrite")
-         .option("header", True).option("quoteAll", True).option("encoding", "UTF-8").csv(csv_path))
-    return table.select(*mf.MANIFEST_COLUMNS)
+        published = table.where(F.col("batch") == batch_id).orderBy("position")
+        published.select(*mf.MANIFEST_COLUMNS).write.mode("overwrite").options(
+            header=True, quoteAll=True, encoding="UTF-8").csv(csv_path)
+    return table

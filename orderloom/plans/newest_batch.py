@@ -8,7 +8,8 @@ as an extra grouping key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from orderloom.operators.catalogue import Tables
 from orderloom.operators.sheets import newest_batch, pair_batches, sheet_deliveries, sheet_orders
 
 
+REJECT_COLUMNS = ["sheet_row", "reason", "delivery_key", "order_key", "sku_key", "units"]
+
+
 @dataclass
 class ManifestChain:
     """Intermediate tables of one packing-list run."""
@@ -60,6 +64,31 @@ def newest_chain(t: Tables, legacy_fanout: bool = False) -> ManifestChain:
     return run_chain(t, deliveries, orders, legacy_fanout=legacy_fanout)
 
 
+@dataclass
+class PackingList:
+    """What one upload gives the packers, and what it leaves out."""
+
+    recorded_at: str | None
+    manifest: DataFrame
+    rejects: DataFrame
+
+
+def newest_packing_list(t: Tables, write: Callable[[str, DataFrame], DataFrame]) -> PackingList:
+    """The newest upload's packing list and rejects, both made from the same written tables.
+
+    ``write`` stores a table under a name and returns what it holds. The
+    upload's rows and its stock items are written, so the sheets are read and
+    the stock items looked up once for both.
+    """
+    deliveries, orders = newest_sheets(t)
+    deliveries, orders = write("newest-deliveries", deliveries), write("newest-orders", orders)
+    chain = run_chain(t, deliveries, orders)
+    exploded = write("newest-items", chain.exploded)
+    chain = replace(chain, exploded=exploded, consolidated=mf.consolidate(exploded))
+    return PackingList(deliveries.agg(F.max("logged_at")).first()[0], chain.manifest().select(*mf.MANIFEST_COLUMNS, "position"),
+                       chain.rejects().select(*REJECT_COLUMNS))
+
+
 def all_batches_chain(t: Tables) -> ManifestChain:
     """The chain for every stored upload, batch = the delivery batch's record time."""
     deliveries = sheet_deliveries(t.raw("delivery_sheet"))
@@ -90,7 +119,7 @@ def shipping_manifest(t: Tables, legacy_fanout: bool = False) -> DataFrame:
 
 
 def manifest_rejects(t: Tables) -> DataFrame:
-    return newest_chain(t).rejects().select("sheet_row", "reason", "delivery_key", "order_key", "sku_key", "units")
+    return newest_chain(t).rejects().select(*REJECT_COLUMNS)
 
 
 def manifest_all_batches(t: Tables) -> DataFrame:

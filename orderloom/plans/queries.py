@@ -1,8 +1,10 @@
 """Named jobs over a folder of tables: each takes (spark, root) and returns a DataFrame.
 
 ``root`` holds the tables as ``{root}/{name}.parquet`` (see ``sources.tables``).
-Jobs that write tables put them in a fresh folder under the session's
-checkpoint folder and return what they wrote.
+Jobs that write tables return what they wrote. They take a third argument,
+``out``: the folder that holds these tables from day to day. A batch that is
+written again replaces its rows there, all others stay. Without ``out`` they
+write to a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.customers import CUSTOMER_COLUMNS
 from orderloom.operators.deliveries import DELIVERY_COLUMNS
+from orderloom.operators.manifest import MANIFEST_COLUMNS
 from orderloom.operators.orders import ORDER_COLUMNS
 from orderloom.plans import audits, exports, followups, ingest
 from orderloom.plans import newest_batch as nb
@@ -24,10 +27,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _stored(spark: SparkSession, name: str, rows: DataFrame, columns: list[str], batch: str = "src_file") -> DataFrame:
+def _stored(spark: SparkSession, name: str, rows: DataFrame, columns: list[str], out: str | None,
+            batch: str = "src_file") -> DataFrame:
     """Write rows to the table of that name, one partition per ``batch``, and return what it holds."""
     table = rows.select(*columns, F.col(batch).cast("string").alias("batch"))
-    return ingest.write_batches(table, f"{scratch_root(spark, name)}/{name}").select(*columns)
+    return ingest.write_batches(table, f"{out or scratch_root(spark, name)}/{name}").select(*columns)
 
 
 def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
@@ -37,49 +41,49 @@ def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _customers(spark: SparkSession, root: str, platform: str | None = None) -> DataFrame:
-    return _stored(spark, "customers", exports.new_customers(_t(spark, root), platform), CUSTOMER_COLUMNS)
+def _customers(spark: SparkSession, root: str, out: str | None, platform: str | None = None) -> DataFrame:
+    return _stored(spark, "customers", exports.new_customers(_t(spark, root), platform), CUSTOMER_COLUMNS, out)
 
 
-def _deliveries(spark: SparkSession, root: str, platform: str | None = None) -> DataFrame:
-    return _stored(spark, "deliveries", exports.deliveries(_t(spark, root), platform), DELIVERY_COLUMNS)
+def _deliveries(spark: SparkSession, root: str, out: str | None, platform: str | None = None) -> DataFrame:
+    return _stored(spark, "deliveries", exports.deliveries(_t(spark, root), platform), DELIVERY_COLUMNS, out)
 
 
-def _orders(spark: SparkSession, root: str, platform: str | None = None) -> DataFrame:
-    return _stored(spark, "orders", exports.orders(_t(spark, root), platform), ORDER_COLUMNS)
+def _orders(spark: SparkSession, root: str, out: str | None, platform: str | None = None) -> DataFrame:
+    return _stored(spark, "orders", exports.orders(_t(spark, root), platform), ORDER_COLUMNS, out)
 
 
 # Customers
 
 
-def union_platform_customers(spark: SparkSession, root: str) -> DataFrame:
+def union_platform_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New customers of all five marketplaces: first line per (platform, mobile) not yet stored."""
-    return _customers(spark, root)
+    return _customers(spark, root, out)
 
 
-def eleven_customers(spark: SparkSession, root: str) -> DataFrame:
+def eleven_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New 11st customers."""
-    return _customers(spark, root, "eleven")
+    return _customers(spark, root, out, "eleven")
 
 
-def naver_customers(spark: SparkSession, root: str) -> DataFrame:
+def naver_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New Naver customers."""
-    return _customers(spark, root, "naver")
+    return _customers(spark, root, out, "naver")
 
 
-def coupang_customers(spark: SparkSession, root: str) -> DataFrame:
+def coupang_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New Coupang customers."""
-    return _customers(spark, root, "coupang")
+    return _customers(spark, root, out, "coupang")
 
 
-def always_customers(spark: SparkSession, root: str) -> DataFrame:
+def always_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New Alwayz customers (the recipient is the customer)."""
-    return _customers(spark, root, "always")
+    return _customers(spark, root, out, "always")
 
 
-def auction_customers(spark: SparkSession, root: str) -> DataFrame:
+def auction_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New Auction/Gmarket customers."""
-    return _customers(spark, root, "auction")
+    return _customers(spark, root, out, "auction")
 
 
 def customer_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -100,29 +104,29 @@ def cross_platform_buyers(spark: SparkSession, root: str) -> DataFrame:
 # Deliveries
 
 
-def union_platform_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def union_platform_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One delivery row per export line of all five marketplaces."""
-    return _deliveries(spark, root)
+    return _deliveries(spark, root, out)
 
 
-def eleven_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return _deliveries(spark, root, "eleven")
+def eleven_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _deliveries(spark, root, out, "eleven")
 
 
-def naver_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return _deliveries(spark, root, "naver")
+def naver_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _deliveries(spark, root, out, "naver")
 
 
-def coupang_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return _deliveries(spark, root, "coupang")
+def coupang_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _deliveries(spark, root, out, "coupang")
 
 
-def always_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return _deliveries(spark, root, "always")
+def always_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _deliveries(spark, root, out, "always")
 
 
-def auction_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return _deliveries(spark, root, "auction")
+def auction_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _deliveries(spark, root, out, "auction")
 
 
 def dispatch_date(spark: SparkSession, root: str) -> DataFrame:
@@ -133,29 +137,29 @@ def dispatch_date(spark: SparkSession, root: str) -> DataFrame:
 # Orders
 
 
-def union_platform_orders(spark: SparkSession, root: str) -> DataFrame:
+def union_platform_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Order lines of all five marketplaces with keys, lookups and money columns."""
-    return _orders(spark, root)
+    return _orders(spark, root, out)
 
 
-def eleven_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(spark, root, "eleven")
+def eleven_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _orders(spark, root, out, "eleven")
 
 
-def naver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(spark, root, "naver")
+def naver_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _orders(spark, root, out, "naver")
 
 
-def coupang_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(spark, root, "coupang")
+def coupang_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _orders(spark, root, out, "coupang")
 
 
-def always_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(spark, root, "always")
+def always_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _orders(spark, root, out, "always")
 
 
-def auction_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(spark, root, "auction")
+def auction_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _orders(spark, root, out, "auction")
 
 
 def product_discounts(spark: SparkSession, root: str) -> DataFrame:
@@ -262,9 +266,9 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     return nb.latest_batch(_t(spark, root))
 
 
-def import_sheet_history(spark: SparkSession, root: str) -> DataFrame:
+def import_sheet_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Import the stored sheets as typed tables; one row per order and delivery row with its status."""
-    return audits.import_sheet_history(_t(spark, root), scratch_root(spark, "sheet-history"))
+    return audits.import_sheet_history(_t(spark, root), out or scratch_root(spark, "sheet-history"))
 
 
 def orders_missing_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -294,10 +298,17 @@ def consolidate_by_address(spark: SparkSession, root: str) -> DataFrame:
     return nb.consolidated_by_address(_t(spark, root))
 
 
-def shipping_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The packing list of the newest stored batch; lines that cannot be packed go to a rejects table."""
-    manifest_rejects(spark, root)
-    return _written(spark, "manifest", nb.shipping_manifest(_t(spark, root)))
+def shipping_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The packing list of the newest stored batch.
+
+    It is published in the table ``manifest`` under ``out``, and lines that cannot
+    be packed go to the table ``rejects``, each under the upload's record time.
+    """
+    newest = nb.newest_packing_list(_t(spark, root), lambda name, rows: _written(spark, name, rows))
+    out, batch = out or scratch_root(spark, "packing"), newest.recorded_at or "none"
+    rejects = newest.rejects.withColumn("batch", F.lit(batch))
+    ingest.write_batches(rejects, f"{out}/rejects", loaded=ingest.partition_name(batch).__eq__)
+    return ingest.publish_manifest(newest.manifest, f"{out}/manifest", batch).where(F.col("batch") == batch).drop("batch")
 
 
 def shipping_manifest_legacy_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -309,10 +320,10 @@ def manifest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, "rejects", nb.manifest_rejects(_t(spark, root)))
 
 
-def manifest_all_batches(spark: SparkSession, root: str) -> DataFrame:
+def manifest_all_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The packing list of every stored upload, one partition each."""
     rows = nb.manifest_all_batches(_t(spark, root))
-    return _stored(spark, "manifest", rows, rows.columns, "batch_recorded_at")
+    return _stored(spark, "manifest", rows, rows.columns, out, "batch_recorded_at")
 
 
 def order_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -332,28 +343,28 @@ def export_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.export_batch_manifest(_t(spark, root))
 
 
-def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the newest packing list to a fresh consolidated table and read it back."""
-    t = _t(spark, root)
-    out = scratch_root(spark, "published")
-    return ingest.publish_manifest(nb.shipping_manifest(t), f"{out}/manifest", batch_id="newest",
-                                   csv_path=f"{out}/manifest_csv")
+def publish_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the newest packing list, also as quoted text, and return the lists of all uploads published so far."""
+    newest = nb.newest_packing_list(_t(spark, root), lambda name, rows: _written(spark, name, rows))
+    out, batch = out or scratch_root(spark, "packing"), newest.recorded_at or "none"
+    table = ingest.publish_manifest(newest.manifest, f"{out}/manifest", batch, f"{out}/manifest_text/{ingest.partition_name(batch)}")
+    return table.select(*MANIFEST_COLUMNS)
 
 
 # Loading
 
 
-def backfill_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Load every export file into fresh partitioned tables; one report row per file."""
+def backfill_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every export file into partitioned tables; one report row per file."""
     t = _t(spark, root)
-    return ingest.backfill_exports(t, scratch_root(spark, "backfill"))
+    return ingest.backfill_exports(t, out or scratch_root(spark, "backfill"))
 
 
-def ingest_export_batch(spark: SparkSession, root: str) -> DataFrame:
+def ingest_export_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the most recent upload on top of everything uploaded before it."""
     t = _t(spark, root)
     src_file, tag = ingest.newest_file(t)
-    out = scratch_root(spark, "ingest")
+    out = out or scratch_root(spark, "ingest")
     ingest.load_earlier_customers(t, src_file, tag, out)
     return ingest.ingest_export_batch(t, src_file, tag, out)
 
@@ -381,9 +392,9 @@ def promote_header(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Load every uploaded workbook into fresh tables; one report row per workbook, refused ones with the reason."""
-    return ingest.ingest_workbooks(_t(spark, root), scratch_root(spark, "workbooks"))
+def ingest_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every uploaded workbook into tables; one report row per workbook, refused ones with the reason."""
+    return ingest.ingest_workbooks(_t(spark, root), out or scratch_root(spark, "workbooks"))
 
 
 # Follow-ups

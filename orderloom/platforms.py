@@ -37,7 +37,6 @@ class PlatformSpec:
     parsed_cells: tuple[str, ...]
     copied_cells: tuple[str, ...]
     # Order time text format and its shape.
-    time_format: str
     time_pattern: str
     gift: str | None = None
     order_status: str | None = None
@@ -82,7 +81,6 @@ ELEVEN = PlatformSpec(
                   recipient_mobile="buyer_mobile", recipient_tel="buyer_tel", recipient_name="recipient_name"),
     parsed_cells=("quantity", "seller_base_discount", "seller_extra_discount"),
     copied_cells=("order_amount", "service_fee", "settlement_amount", "shipping_fee"),
-    time_format="yyyy-MM-dd HH:mm:ss",
     time_pattern=r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
 )
 
@@ -120,7 +118,6 @@ NAVER = PlatformSpec(
                   recipient_mobile="recipient_contact1", recipient_tel="recipient_contact2", recipient_name="recipient_name"),
     parsed_cells=("quantity", "product_price", "option_price", "pay_order_fee", "sales_link_fee"),
     copied_cells=("settlement_amount", "shipping_fee"),
-    time_format="yyyy.MM.dd HH:mm:ss",
     time_pattern=r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
 )
 
@@ -152,7 +149,6 @@ COUPANG = PlatformSpec(
                   recipient_mobile="recipient_mobile", recipient_tel=None, recipient_name="recipient_name"),
     parsed_cells=("quantity", "paid_amount"),
     copied_cells=("shipping_fee",),
-    time_format="yyyy-MM-dd HH:mm:ss",
     time_pattern=r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
 )
 
@@ -185,7 +181,6 @@ ALWAYS = PlatformSpec(
                   recipient_mobile="recipient_mobile", recipient_tel=None, recipient_name="recipient_name"),
     parsed_cells=("quantity", "platform_coupon_discount", "seller_coupon_discount"),
     copied_cells=("product_price", "settlement_base_amount", "shipping_fee"),
-    time_format="yyyy-MM-dd'T'HH:mm:ss",
     time_pattern=r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
 )
 
@@ -221,7 +216,6 @@ AUCTION = PlatformSpec(
                   recipient_mobile="recipient_mobile", recipient_tel="recipient_tel", recipient_name="recipient_name"),
     parsed_cells=("quantity", "seller_coupon_discount", "buyer_coupon_amount", "member_discount"),
     copied_cells=("sale_amount", "service_fee", "settlement_amount", "shipping_fee"),
-    time_format="yyyy/MM/dd HH:mm",
     time_pattern=r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$",
 )
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import as_of, dispatch_date, sheet_time
+from orderloom.functions.dates import as_of, clock_seconds, dispatch_date, hours_between, parse_local_time, sheet_time
+from orderloom.platforms import PLATFORMS
 
 
 def test_dispatch_cutoff(spark):
@@ -26,3 +27,23 @@ def test_sheet_time_rejects_malformed(spark):
     df = spark.createDataFrame([("2025-08-01 10:00:05",), ("2025-08-01",), ("",), (None,)], "s string")
     got = [r["t"] for r in df.select(sheet_time(F.col("s")).alias("t")).collect()]
     assert got == [dt.datetime(2025, 8, 1, 10, 0, 5), None, None, None]
+
+
+def test_no_zone_shifts_a_time(spark):
+    """New York's clocks skip from 02:00 to 03:00 on this day."""
+    texts = ["2026-03-08 02:30:05", "2026.03.08 02:30:05", "2026-03-08T02:30:05", "2026/03/08 02:30", "2026-02-30 02:30:05"]
+    upload = dt.datetime(2026, 3, 8, 2, 30, 5, 987654)
+    df = spark.createDataFrame([(t, upload) for t in texts], "s string, t timestamp_ntz")
+    parsed = F.coalesce(*[parse_local_time(F.col("s"), p.time_pattern) for p in PLATFORMS])
+    midnight = F.lit("2026-03-08 00:00:00").cast("timestamp_ntz")
+    rows = df.select(parsed.cast("string").alias("p"), sheet_time(F.col("s")).cast("string").alias("sheet"), as_of(F.col("t")).cast("string").alias("a"),
+                     hours_between(midnight, F.col("t")).alias("h"), (clock_seconds(F.col("t")) - clock_seconds(midnight)).alias("n"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.p for r in got] == ["2026-03-08 02:30:05"] * 3 + ["2026-03-08 02:30:00", None]
+    assert [r.sheet for r in got] == ["2026-03-08 02:30:05", None, None, None, None]
+    assert {(r.a, r.n) for r in got} == {("2026-03-08 02:30:05", 9005)} and abs(got[0].h - 9005.987654 / 3600) < 1e-12

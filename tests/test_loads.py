@@ -9,6 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators.catalogue import Tables
 from orderloom.plans import audits, ingest
@@ -55,6 +56,31 @@ def test_backfill_and_a_second_run(shop, tmp_path):
         ("A_11st", date(2026, 1, 5)), ("B_11st", date(2026, 1, 6)), ("C_11st", date(2026, 1, 6))]
 
 
+def test_an_older_file_that_arrives_late_takes_its_customer(shop, tables, tmp_path):
+    out = str(tmp_path / "out")
+    late = [_line("one.xlsx", 1, 9, "A", "010-1")]
+    tables(SPEC.table, [_line("two.xlsx", 1, 19, "B", "010-1")])
+    assert rows_of(ingest.backfill_exports(shop, out), *COUNTS) == [("two.xlsx", 1, 1, 1, 1)]
+    tables(SPEC.table, [*late, _line("two.xlsx", 1, 19, "B", "010-1")])
+    assert rows_of(ingest.backfill_exports(shop, out), *COUNTS) == [("one.xlsx", 1, 1, 1, 1), ("two.xlsx", 0, 1, 1, 1)]
+    read = shop.spark.read.parquet
+    assert rows_of(read(f"{out}/customers"), "customer_key", "batch") == [("010-1_11st", "one.xlsx")]
+
+
+def test_a_batch_that_becomes_empty_leaves_no_rows(shop, tables, tmp_path):
+    out, name = str(tmp_path / "out"), "a 100% = [주문] (1).xlsx"
+    tables(SPEC.table, [_line(name, 1, 9, "A", "010-1"), _line("two.xlsx", 1, 19, "B", "010-2")])
+    ingest.backfill_exports(shop, out)
+    tables(SPEC.table, [_line(name, 1, 9, "", "010-1"), _line("two.xlsx", 1, 19, "B", "010-2")])
+    kept = [("two.xlsx", 1, 1, 1, 1)]
+    raw = {SPEC.name: shop.raw(SPEC.table).where(~F.col("src_file").startswith("two"))}
+    loads = [lambda: ingest.load_exports(shop, raw, out, [name]), lambda: ingest.backfill_exports(shop, out)]
+    for load, others in zip(loads, ([], kept)):  # one micro-batch of a stream, then everything again
+        assert rows_of(load(), *COUNTS) == sorted([(name, 0, 0, 0, 0), *others], key=repr)
+        for table in ("customers", "orders", "deliveries", "manifest"):
+            assert rows_of(shop.spark.read.parquet(f"{out}/{table}"), "batch") == [("two.xlsx",)]
+
+
 def test_one_upload_knows_the_customers_of_earlier_ones(shop, tmp_path):
     out = str(tmp_path / "out")
     ingest.load_earlier_customers(shop, "two.xlsx", SPEC.tag, out)

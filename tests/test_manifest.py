@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from orderloom.operators.manifest import MANIFEST_COLUMNS
 from orderloom.plans import queries as q
 from tests.conftest import rows_of
 
@@ -113,3 +114,20 @@ def test_audits_of_paired_batches(spark, tables):
     assert rows_of(q.orders_missing_delivery(spark, root), "side", "sheet_row", "order_key") == [("delivery", 13, "C_11st")]
     assert rows_of(q.line_alignment_check(spark, root), "order_key", "order_lines", "delivery_lines", "aligned") == [
         ("A_11st", 2, 2, True), ("B_11st", 1, 1, True), ("C_11st", 0, 1, False), ("OLD_11st", 1, 1, True)]
+
+
+def test_lists_of_two_days_stand_in_one_table(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    root = _build(tables)
+    first = q.shipping_manifest(spark, root, out)
+    listed = rows_of(first, *MANIFEST_COLUMNS)
+    assert listed and rows_of(q.publish_manifest(spark, root, out)) == listed  # again: replaced, not repeated
+    for sheet in ("order_sheet", "delivery_sheet"):  # the same goods once more, stored a month later
+        rows = [r.asDict() | {"logged_at": r.logged_at.replace("2025-12", "2026-01")} for r in spark.read.parquet(f"{root}/{sheet}.parquet").collect()]
+        tables(sheet, rows)
+    assert rows_of(q.publish_manifest(spark, root, out)) == sorted(listed * 2, key=repr)
+    table = spark.read.parquet(f"{out}/manifest")
+    assert table.select("batch").distinct().count() == 2
+    assert rows_of(spark.read.parquet(f"{out}/rejects"), "reason", "order_key") == rows_of(q.manifest_rejects(spark, root), "reason", "order_key")
+    text = spark.read.options(header=True, multiLine=True).csv(f"{out}/manifest_text")
+    assert text.count() == 2 * len(listed)
