@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import copy_amount, parse_amount
-from orderloom.functions.dates import dispatch_date, sheet_time
+from orderloom.functions.amounts import parse_amount
+from orderloom.functions.dates import dispatch_date
 from orderloom.functions.text import WHITESPACE_CLASS, clean, composed
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.components import connected_components
@@ -14,6 +14,7 @@ from orderloom.operators.customers import customer_fields
 from orderloom.operators.lines import export_lines, union_all
 from orderloom.operators.orders import platform_orders
 from orderloom.plans.exports import customer_registry, deliveries, orders, raw_exports, repeated_export_files, timed_lines
+from orderloom.plans.reconcile import stored_orders
 from orderloom.platforms import BY_NAME, PLATFORMS, PlatformSpec
 
 HEAVY_BUYERS = 10
@@ -21,7 +22,6 @@ LATE_AFTER = "interval 14 days"
 RELAY_PREFIX = "0504"
 # Naver's pickup methods that mean a courier parcel; others are collected or delivered by the shop.
 COURIER_METHODS = ("", "택배,등기,소포")
-ORDER_SHEETS = ("order_sheet", "order_sheet_2026")
 
 
 # Deliveries --------------------------------------------------------------
@@ -81,13 +81,6 @@ def late_uploads(t: Tables) -> DataFrame:
 # Stored orders -----------------------------------------------------------
 
 
-def _stored_orders(t: Tables) -> DataFrame:
-    return union_all([t.raw(name).select(
-        F.lit(name).alias("source"), "sheet_row", clean("order_ref").alias("order_key"),
-        clean("platform_tag").alias("platform"), clean("logged_at").alias("logged_at"),
-        copy_amount(clean("settlement_amount")).alias("stored_settlement")) for name in ORDER_SHEETS])
-
-
 def _sold_lines(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
     """Lines of one marketplace, those without an order number included, totals rows not."""
     cells = [c for c in raw.columns if c not in ("src_file", "src_row", "uploaded_at")]
@@ -105,7 +98,7 @@ def lost_orders(t: Tables) -> DataFrame:
     raw = raw_exports(t)
     lines = union_all([_sold_lines(raw[s.name], s) for s in PLATFORMS])
     per_file = lines.where("order_key != ''").groupBy("src_file", "order_key").agg(F.count("*").alias("sold"))
-    stored = _stored_orders(t).groupBy("order_key", "logged_at").agg(F.count("*").alias("n")).groupBy("order_key").agg(
+    stored = stored_orders(t).groupBy("order_key", "logged_at").agg(F.count("*").alias("n")).groupBy("order_key").agg(
         F.max("n").alias("stored"))
     judged = lines.join(per_file.join(stored, "order_key", "left"), ["src_file", "order_key"], "left")
     reason = (F.when(F.col("order_key") == "", "no_order_number").when(F.col("stored").isNull(), "not_stored")
@@ -115,36 +108,6 @@ def lost_orders(t: Tables) -> DataFrame:
         F.col("mobile").alias("customer_mobile"), "uploaded_at")
 
 
-def settlement_vs_stored(t: Tables) -> DataFrame:
-    """Each stored order line's settlement beside the one derived from the last export before it was stored.
-
-    Lines are matched by their position within the order.
-    """
-    sold = orders(t).select("order_key", "src_file", "src_row", "recorded_at", "settlement_amount")
-    in_file = Window.partitionBy("order_key", "src_file")
-    sold = sold.select(
-        "order_key", "src_file", "src_row", F.col("settlement_amount").alias("derived_settlement"),
-        F.row_number().over(in_file.orderBy("src_row")).alias("position"))
-    files = orders(t).groupBy("order_key", "src_file").agg(
-        F.min("recorded_at").alias("recorded_at"), F.count("*").alias("sold"))
-    stored = _stored_orders(t)
-    batches = stored.select("order_key", "logged_at").distinct()
-    last = batches.join(files, "order_key").where(F.col("recorded_at") <= sheet_time(F.col("logged_at"))).groupBy(
-        "order_key", "logged_at").agg(F.max(F.struct("recorded_at", "src_file", "sold")).alias("last"))
-    rows = stored.join(last, ["order_key", "logged_at"], "left")
-    # Rows without an export need no position; a part of their own each spreads them over all tasks.
-    batch = Window.partitionBy("source", "order_key", "logged_at", F.when(F.col("last").isNull(), F.col("sheet_row")))
-    rows = rows.select("*", F.col("last.src_file").alias("file"), F.count("*").over(batch).alias("kept"),
-                       F.row_number().over(batch.orderBy("sheet_row")).alias("position"))
-    both = rows.join(sold.withColumn("file", F.col("src_file")), ["order_key", "file", "position"], "left")
-    status = (F.when(F.col("file").isNull(), "no_export").when(F.col("kept") != F.col("last.sold"), "unaligned")
-              .when(F.col("stored_settlement").eqNullSafe(F.col("derived_settlement")), "same").otherwise("differs"))
-    return both.select(
-        "source", "sheet_row", "order_key", "platform", "src_file", "src_row", "stored_settlement", "derived_settlement",
-        (F.col("stored_settlement") - F.col("derived_settlement")).try_cast("decimal(18,4)").alias("difference"),
-        status.alias("status"))
-
-
 # Catalogue and buyers ----------------------------------------------------
 
 

@@ -181,17 +181,16 @@ def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: lis
                          *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in REPORT_COLUMNS[3:]])
 
 
-def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
-    """Load every uploaded workbook that can be used; one report row per workbook.
+def read_workbooks(t: Tables, table: str, out_root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What each workbook of a listing is good for, and the rows of the usable ones as export tables.
 
     Workbooks that cannot be opened, belong to no known marketplace or lack a
-    header are refused with that reason and load nothing; what an earlier version
-    of such a file had loaded is gone, as the report says. The cells are written
+    header are refused with that reason and give no rows. The cells are written
     once and read back, so no workbook is opened twice.
     """
     spark = t.spark
-    listing = t.raw("export_workbooks")
-    wbk.scan_with_errors(listing, t.rows("export_workbooks")).write.mode("overwrite").parquet(f"{out_root}/cells")
+    listing = t.raw(table)
+    wbk.scan_with_errors(listing, t.rows(table)).write.mode("overwrite").parquet(f"{out_root}/cells")
     cells = spark.read.schema(wbk.SCAN_SCHEMA).parquet(f"{out_root}/cells")
     path = F.col("src_file")
     broken = cells.where(F.col("error").isNotNull()).select("src_file", F.lit(True).alias("broken"))
@@ -211,6 +210,16 @@ def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
         rows = wbk.workbook_exports(promoted, listing, spec, full_path=True)
         rows.write.mode("overwrite").parquet(f"{out_root}/exports/{spec.name}")
         raw[spec.name] = spark.read.schema(rows.schema).parquet(f"{out_root}/exports/{spec.name}")
+    return files, raw
+
+
+def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
+    """Load every uploaded workbook that can be used; one report row per workbook.
+
+    A refused workbook loads nothing; what an earlier version of it had loaded
+    is gone, as the report says.
+    """
+    files, raw = read_workbooks(t, "export_workbooks", out_root)
     counts = REPORT_COLUMNS[3:]
     load_customer_sheet(t, out_root)
     loaded = load_exports(t, raw, out_root).select("src_file", *counts)

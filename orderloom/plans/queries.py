@@ -17,10 +17,11 @@ from orderloom.operators.customers import CUSTOMER_COLUMNS
 from orderloom.operators.deliveries import DELIVERY_COLUMNS
 from orderloom.operators.manifest import MANIFEST_COLUMNS
 from orderloom.operators.orders import ORDER_COLUMNS
-from orderloom.plans import audits, exports, followups, ingest
+from orderloom.plans import audits, exports, followups, ingest, places, reconcile
 from orderloom.plans import newest_batch as nb
 from orderloom.session import scratch_root
 from orderloom.sources import workbooks as wbk
+from orderloom.sources.tables import written
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -34,13 +35,6 @@ def _stored(spark: SparkSession, name: str, rows: DataFrame, columns: list[str],
     return ingest.write_batches(table, f"{out or scratch_root(spark, name)}/{name}").select(*columns)
 
 
-def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Write rows to a table without partitions and return what it holds."""
-    path = scratch_root(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _customers(spark: SparkSession, root: str, out: str | None, platform: str | None = None) -> DataFrame:
     return _stored(spark, "customers", exports.new_customers(_t(spark, root), platform), CUSTOMER_COLUMNS, out)
 
@@ -88,7 +82,7 @@ def auction_customers(spark: SparkSession, root: str, out: str | None = None) ->
 
 def customer_registry(spark: SparkSession, root: str) -> DataFrame:
     """Stored customers followed by every customer the exports add."""
-    return _written(spark, "registry", exports.customer_registry(_t(spark, root)))
+    return written("registry", exports.customer_registry(_t(spark, root)))
 
 
 def count_new_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +168,7 @@ def parse_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Money and quantity cells that cannot be read."""
-    return _written(spark, "unreadable-amounts", exports.amount_parse_rejects(_t(spark, root)))
+    return written("unreadable-amounts", exports.amount_parse_rejects(_t(spark, root)))
 
 
 def order_times(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +298,7 @@ def shipping_manifest(spark: SparkSession, root: str, out: str | None = None) ->
     It is published in the table ``manifest`` under ``out``, and lines that cannot
     be packed go to the table ``rejects``, each under the upload's record time.
     """
-    newest = nb.newest_packing_list(_t(spark, root), lambda name, rows: _written(spark, name, rows))
+    newest = nb.newest_packing_list(_t(spark, root), written)
     out, batch = out or scratch_root(spark, "packing"), newest.recorded_at or "none"
     rejects = newest.rejects.withColumn("batch", F.lit(batch))
     ingest.write_batches(rejects, f"{out}/rejects", loaded=ingest.partition_name(batch).__eq__)
@@ -317,7 +311,7 @@ def shipping_manifest_legacy_fanout(spark: SparkSession, root: str) -> DataFrame
 
 
 def manifest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, "rejects", nb.manifest_rejects(_t(spark, root)))
+    return written("rejects", nb.manifest_rejects(_t(spark, root)))
 
 
 def manifest_all_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -345,7 +339,7 @@ def export_batch_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the newest packing list, also as quoted text, and return the lists of all uploads published so far."""
-    newest = nb.newest_packing_list(_t(spark, root), lambda name, rows: _written(spark, name, rows))
+    newest = nb.newest_packing_list(_t(spark, root), written)
     out, batch = out or scratch_root(spark, "packing"), newest.recorded_at or "none"
     table = ingest.publish_manifest(newest.manifest, f"{out}/manifest", batch, f"{out}/manifest_text/{ingest.partition_name(batch)}")
     return table.select(*MANIFEST_COLUMNS)
@@ -375,8 +369,8 @@ def ingest_export_batch(spark: SparkSession, root: str, out: str | None = None)
 def _scanned(spark: SparkSession, root: str) -> DataFrame:
     """Cells of every workbook, opened once; files that cannot be read are written to a table of their own."""
     t = _t(spark, root)
-    cells = _written(spark, "cells", wbk.scan_with_errors(t.raw("export_workbooks"), t.rows("export_workbooks")))
-    _written(spark, "unreadable-workbooks", cells.where("error is not null").select("src_file", "error"))
+    cells = written("cells", wbk.scan_with_errors(t.raw("export_workbooks"), t.rows("export_workbooks")))
+    written("unreadable-workbooks", cells.where("error is not null").select("src_file", "error"))
     return cells.where("error is null").select("src_file", "src_row", "cells")
 
 
@@ -388,7 +382,7 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
 def promote_header(spark: SparkSession, root: str) -> DataFrame:
     """Workbook data rows keyed by header, with each file's missing headers; such files are also listed as rejects."""
     rows = wbk.promote_header(_scanned(spark, root))
-    _written(spark, "rejected-workbooks", rows.where("size(missing) > 0").select("src_file", "missing").distinct())
+    written("rejected-workbooks", rows.where("size(missing) > 0").select("src_file", "missing").distinct())
     return rows
 
 
@@ -417,7 +411,17 @@ def lost_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settlement_vs_stored(spark: SparkSession, root: str) -> DataFrame:
-    return followups.settlement_vs_stored(_t(spark, root))
+    return reconcile.settlement_vs_stored(_t(spark, root))
+
+
+def stored_line_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines are missing or surplus where an order was stored with another number of lines than it has."""
+    return reconcile.stored_line_alignment(_t(spark, root))
+
+
+def address_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery addresses with the place that each of them is."""
+    return places.address_variants(_t(spark, root))
 
 
 def option_match_suggestions(spark: SparkSession, root: str) -> DataFrame:

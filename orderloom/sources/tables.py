@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import clean
+from orderloom.session import scratch_root
 
 # Stored spreadsheet tabs (every cell text, blank as '').
 SHEETS = ("customer_sheet", "order_sheet", "delivery_sheet")
@@ -26,6 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def written(name: str, rows: DataFrame) -> DataFrame:
+    """Write rows to a fresh shared folder and return what it holds, for steps that several others read."""
+    path = scratch_root(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def source_rows(spark: SparkSession, root: str, name: str) -> int:
     """Row count of a stored table, answered from Parquet footers (no data scan)."""
     return read_table(spark, root, name).count()
