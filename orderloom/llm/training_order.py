@@ -108,13 +108,14 @@ def pack_sequences(df: DataFrame, ranks_file: str, length: int = 1024, doc_id: s
     return df.select(doc_id, text).mapInArrow(pack, "part int, number long, tokens binary, doc_ids array<long>")
 
 
-def in_training_order(sequences: DataFrame, key: int, per_shard: int = 4096) -> DataFrame:
-    """Give every packed sequence its slot; rows come out by shard, in slot order.
+def in_training_order(sequences: DataFrame, key: int, per_shard: int = 32_768) -> DataFrame:
+    """Give every packed sequence its slot in the training order.
 
     The sequences are first written to the shared folder, so that all later
     steps see the same ones. One number per partition, its count, passes
     through the driver. Returns slot, shard, record (place in the shard),
-    tokens and doc_ids.
+    tokens and doc_ids. The rows stay where they are: their slot tells the
+    order, and ``write_shards`` is what sorts them.
     """
     spark = sequences.sparkSession
     path = scratch_root(spark, "sequences")
@@ -136,7 +137,6 @@ def in_training_order(sequences: DataFrame, key: int, per_shard: int = 4096) ->
         .withColumn("slot", slot(F.col("start") + F.col("number")))
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
         .select("slot", "shard", (F.col("slot") % per_shard).alias("record"), "tokens", "doc_ids")
-        .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
     )
 
 
@@ -147,7 +147,8 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     lost executor leaves no half-written or double shard.
     """
     # Sorted by shard first, as the writer wants it; it would otherwise sort anew and lose the slots' order.
-    rows = ordered.sortWithinPartitions("shard", "slot").select("shard", F.col("tokens").cast("string"))
+    rows = ordered.select("shard", "slot", "tokens").repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+    rows = rows.select("shard", F.col("tokens").cast("string"))
     rows.write.partitionBy("shard").text(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -12,6 +13,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from orderloom.llm import jaccard
@@ -26,7 +28,7 @@ from orderloom.llm.quality import fit_quality, score_texts, with_statistics
 from orderloom.llm.queries import training_sequences
 from orderloom.llm.repeats import BlindTrie, remove_repeats
 from orderloom.llm.sharding import assign_shards
-from orderloom.llm.training_order import in_training_order, pack_sequences, permute, record_type, write_shards
+from orderloom.llm.training_order import PATTERN, in_training_order, pack_sequences, permute, record_type, write_shards
 from orderloom.session import ensure_checkpoint_dir
 
 DOCS = "doc_id long, text string, extra string"
@@ -190,6 +192,15 @@ def test_shards_hold_every_token_in_order(spark, docs, tmp_path):
         (part,) = (tmp_path / "shards" / f"shard={shard}").glob("part-*")
         read += [x.tobytes() for x in np.fromfile(part, record_type(64))["ids"]]
     assert read == [bytes(r.tokens) for r in rows]
+    # Joined in the order in which they were packed, the sequences hold every document's tokens and an end mark each.
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    vocab = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocab, special_tokens={})
+    marked = sorted(tuple(encoding.encode(t or "", disallowed_special=())) for _, t in docs)
+    ids = np.frombuffer(b"".join(r.tokens for r in sorted(packed.collect())), "<u2")
+    ends = np.flatnonzero(ids == len(vocab))
+    parts = [tuple(part[part != len(vocab)].tolist()) for part in np.split(ids, ends + 1)]
+    assert sorted(p for p in parts if p) == [m for m in marked if m]
 
 
 def test_training_sequences_are_written_to_shards(spark, docs, tables):
