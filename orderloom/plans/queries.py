@@ -22,6 +22,7 @@ from orderloom.plans import newest_batch as nb
 from orderloom.session import scratch_root
 from orderloom.sources import workbooks as wbk
 from orderloom.sources.tables import written
+from orderloom.streaming import unshipped
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -419,6 +420,11 @@ def stored_line_alignment(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.stored_line_alignment(_t(spark, root))
 
 
+def unshipped_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Orders that had not reached the stored orders an hour after their upload, from a stream run up to the present."""
+    return unshipped.catch_up(_t(spark, root), out or scratch_root(spark, "alerts"))
+
+
 def address_variants(spark: SparkSession, root: str) -> DataFrame:
     """Delivery addresses with the place that each of them is."""
     return places.address_variants(_t(spark, root))
