@@ -12,6 +12,7 @@ like stand aside.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -48,6 +49,12 @@ ADDED = frozenset(
     "ad ads advert adverts advertisement advertising comment comments disqus promo promoted promotion related replies "
     "sponsor sponsored".split()
 )
+# Words that say nothing of their own. Inside an article a name counts only if it has no words besides these and the
+# marks: related-posts stands aside, related-work is a chapter.
+PLAIN = frozenset(
+    "area bar block bottom box button buttons container footer form group header inner item items link links list main "
+    "outer page panel post posts row section site slot text top unit wrap wrapper".split()
+)
 # A name with one of these words tells about an element's contents or state: with-sidebar, no-comments.
 ABOUT = frozenset("has no not open with without".split())
 ARTICLES = frozenset(("article", "main"))
@@ -71,7 +78,8 @@ class Element(NamedTuple):
 
     tag: str = ""
     aside: bool = False
-    part: int = 0  # number of its article, 0 outside
+    part: int = 0  # number of its article or main part, 0 outside
+    article: bool = False
     block: str = ""  # the block that its text stands in
     region: int = 0  # the region around that block
     inner: int = 0  # the region around blocks in this element
@@ -95,14 +103,17 @@ class Line(NamedTuple):
     place: Element
 
 
-def marked_as(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
-    """Whether class, id or role hold a word of MARKS or ADDED, and whether one of ADDED."""
+def marked_as(attrs: list[tuple[str, str | None]], inside: bool) -> tuple[bool, bool]:
+    """Whether class, id or role hold a word of MARKS or ADDED, and whether one of ADDED.
+
+    ``inside`` an article the whole name must be made of such words.
+    """
     marked = added = False
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
             for word in value.lower().split():
                 words = MARK.findall(word)
-                if ABOUT.isdisjoint(words):
+                if ABOUT.isdisjoint(words) and not (inside and set(words) - MARKS - ADDED - PLAIN):
                     added |= not ADDED.isdisjoint(words)
                     marked |= not MARKS.isdisjoint(words)
     return marked or added, added
@@ -114,6 +125,8 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
+        self.count: Counter[str] = Counter()  # open elements by tag
+        self.blocks: list[int] = []  # places in ``open`` of those that shape the layout
         self.parts = self.regions = 0
         self.lines: list[Line] = []
         self.marks = [Mark()]
@@ -130,21 +143,19 @@ class PageLines(HTMLParser):
         self.text = []
         self.tags = self.links = self.linked = 0
 
-    def _close(self, at: int) -> None:
-        self._end_line()
+    def _drop(self, at: int) -> None:
+        self.count.subtract(x.tag for x in self.open[at:])
         del self.open[at:]
+        while self.blocks and self.blocks[-1] >= at:
+            self.blocks.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at].tag
-            if tag in CLOSED_BY.get(name, ()):
-                self._close(at)
-                break
-            if name in BLOCKS:
-                break
+        if self.blocks and tag in CLOSED_BY.get(self.open[self.blocks[-1]].tag, ()):
+            self._end_line()
+            self._drop(self.blocks[-1])
         if tag in VOID:
             if tag == "hr":
                 self._end_line()
@@ -155,7 +166,7 @@ class PageLines(HTMLParser):
         marked = added = False
         if attrs and not outside and tag not in ("html", "body"):
             outside = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-            marked, added = marked_as(attrs)
+            marked, added = marked_as(attrs, part > 0)
         mark = around.mark
         if marked or tag == "form":
             self.marks.append(Mark(mark, added, not part))
@@ -173,18 +184,23 @@ class PageLines(HTMLParser):
             if tag in REGIONS:
                 self.regions += 1
                 inner = self.regions
-        self.open.append(Element(tag, around.aside or outside, part, block, region, inner, around.linked or link, mark))
+        if tag in BLOCKS or tag == "head":
+            self.blocks.append(len(self.open))
+        self.count[tag] += 1
+        article = around.article or tag == "article"
+        self.open.append(Element(tag, around.aside or outside, part, article, block, region, inner, around.linked or link, mark))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].tag == tag:
-                marked = self.open[at].mark != (self.open[at - 1].mark if at else 0)
-                if tag in BLOCKS or self.open[at].aside or marked:
-                    self._close(at)
-                else:
-                    del self.open[at]
-                return
+        if not self.count[tag]:
+            return
+        at = len(self.open) - 1
+        while self.open[at].tag != tag:  # these end with it, so each is passed only once
+            at -= 1
+        marked = self.open[at].mark != (self.open[at - 1].mark if at else 0)
+        if tag in BLOCKS or self.open[at].aside or marked:
+            self._end_line()
+        self._drop(at)
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
@@ -213,31 +229,41 @@ def beside_marks(lines: list[Line], marks: list[Mark], articles: bool) -> list[L
         return lines
     clusters, _ = content_lines(lines)
     weight = [len(x.text) * int(c) * (x.place.block not in HEADINGS) for x, c in zip(lines, clusters)]
-    around: list[list[int]] = [[]]  # each marked element with those around it
-    for m, mark in enumerate(marks[1:], 1):
-        around.append([m, *around[mark.around]])
-    held, with_articles = [0] * len(marks), set()
+    held, with_parts = [0] * len(marks), [False] * len(marks)
     for x, w in zip(lines, weight):
-        for m in around[x.place.mark]:
-            held[m] += w
-            if x.place.part and marks[m].free:
-                with_articles.add(m)
+        held[x.place.mark] += w
+        with_parts[x.place.mark] |= x.place.part > 0
+    for m in range(len(marks) - 1, 0, -1):  # an element comes after those around it
+        held[marks[m].around] += held[m]
+        with_parts[marks[m].around] |= with_parts[m]
     unmarked = sum(w for x, w in zip(lines, weight) if x.place.part and not x.place.mark)
 
     def is_layout(m: int) -> bool:
-        if m in with_articles:
+        if with_parts[m] and marks[m].free:
             return not unmarked or not marks[m].added and held[m] >= unmarked
-        return not marks[m].added and not (marks[m].free and unmarked) and 2 * held[m] > sum(weight)
+        return not marks[m].added and not (marks[m].free and unmarked) and 2 * held[m] > total
+
+    def within(names: set[int]) -> list[bool]:
+        """For each marked element whether it or one around it is among ``names``."""
+        inside = [False]
+        for m, mark in enumerate(marks[1:], 1):
+            inside.append(m in names or inside[mark.around])
+        return inside
+
+    def left_by(names: set[int]) -> int:
+        inside = within(names)
+        return sum(w for x, w in zip(lines, weight) if not inside[x.place.mark])
 
+    total = sum(weight)
     aside = {m for m in range(1, len(marks)) if not is_layout(m)}
     hints = {m for m in aside if not marks[m].added and not (marks[m].free and unmarked)}
-    stays = sum(w for x, w in zip(lines, weight) if aside.isdisjoint(around[x.place.mark]))
-    freed = sum(w for x, w in zip(lines, weight) if (aside - hints).isdisjoint(around[x.place.mark]))
-    if freed > 2 * stays:
+    freed = left_by(aside - hints)
+    if freed > 2 * left_by(aside):
         aside -= hints
     if not freed:  # all text is in elements with such names
         aside = {m for m in aside if marks[m].free and articles}
-    return [x for x in lines if aside.isdisjoint(around[x.place.mark])]
+    inside = within(aside)
+    return [x for x in lines if not inside[x.place.mark]]
 
 
 def link_lists(lines: list[Line]) -> np.ndarray:
@@ -252,14 +278,15 @@ def with_short_lines(lines: list[Line], core: np.ndarray, lists: np.ndarray) ->
 
     These are the lines between two of its lines, and before and after them
     the rest of an article, or headings and blocks of the same kind in the same
-    region. Lists of links count only inside the text of one region.
+    region. Outside of articles, lists of links count only inside the text of one
+    region.
     """
     places = [x.place for x in lines]
     at = np.flatnonzero(core).tolist()
     kinds = {(places[i].region, places[i].block) for i in at}
     regions = {region for region, _ in kinds}
     keep = core | np.array([
-        not listed and (p.part > 0 or (p.region, p.block) in kinds or p.block in HEADINGS and p.region in regions)
+        p.article or not listed and (p.part > 0 or (p.region, p.block) in kinds or p.block in HEADINGS and p.region in regions)
         for p, listed in zip(places, lists)
     ], bool)
     for a, b in zip(at, at[1:]):

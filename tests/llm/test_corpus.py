@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -254,6 +255,30 @@ def test_main_text_inside_marked_elements(page):
     assert main_text(f"<body>{page.format(text)}</body>") == f"A\n{text}"
 
 
+PROSE = "The river rose over its banks again and the bridge was closed."
+
+
+@pytest.mark.parametrize("page, want", [
+    ('<main><h1>A</h1><p>{0}</p><section class="related-work"><h2>Others</h2><p>{0}</p></section></main>', ["A", PROSE, "Others", PROSE]),
+    ('<article><p>{0}</p><p class="hidden-gem">{0}</p><div class="related-posts"><p>{0}</p></div></article>', [PROSE, PROSE]),
+    ('<article><p><a href="/k">Kim</a></p><p><a href="/s">Rivers, part 2</a></p><p>{0}</p></article>', ["Kim", "Rivers, part 2", PROSE]),
+    ('<article><p>{0}</p><h2>Sources</h2><ul><li><a href="/1">One</a><li><a href="/2">Two</a></ul></article>', [PROSE, "Sources", "One", "Two"]),
+])
+def test_main_text_keeps_all_of_an_article(page, want):
+    assert main_text(f"<body>{page.format(PROSE)}</body>").split("\n") == want
+
+
+@pytest.mark.parametrize("tag", ["<i>", "<div>", '<div class="menu">', "<b></i>", "<p>", '<span class="ad">'])
+def test_time_grows_with_the_page_where_nothing_is_closed(tag):
+    def seconds(times: int) -> float:
+        began = time.process_time()
+        main_text(f"<p>{PROSE}</p>" + f"{tag}word " * times)
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(16_000) < 40 * max(seconds(1_000), 0.01)
+
+
 def test_main_text_in_many_marked_elements():
     texts = [f"The river rose over its banks on day {i} and the bridge was closed." for i in range(5)]
     page = "".join(f'<div class="text-widget"><p>{t}</p></div>' for t in texts)
