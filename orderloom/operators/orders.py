@@ -115,6 +115,21 @@ def order_candidates(raw: DataFrame, spec: PlatformSpec, whole: bool = False) ->
     )
 
 
+def unit_prices(raw: DataFrame, spec: PlatformSpec) -> DataFrame:
+    """What one unit cost on each line with a quantity above 0, and the line's option, known or not.
+
+    Naver exports the price of a unit, the others that of the line. NULL if it cannot be read.
+    """
+    quantity = F.col("quantity").cast("double")
+    if spec.name == "naver":
+        lines = export_lines(raw, spec).select(
+            "src_file", "src_row", "platform", F.concat(F.col(spec.product_id), F.lit("_"), F.col(spec.option_name)).alias("option_id"),
+            _p(spec.quantity).alias("quantity"), _p("product_price").cast("double").alias("unit_price"))
+    else:
+        lines = order_candidates(raw, spec).withColumn("unit_price", F.try_divide(F.col("sale_amount").cast("double"), quantity))
+    return lines.where("quantity > 0").select("src_file", "src_row", "platform", "option_id", "unit_price")
+
+
 def orders_with_lookups(candidates: DataFrame, t: Tables) -> DataFrame:
     """Join option, customer and product lookups and finish the money columns."""
     products = t.product_discounts.select(

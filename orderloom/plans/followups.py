@@ -1,27 +1,23 @@
-"""Reports that someone acts on: parcels to book, orders to rescue, catalogue gaps to close, buyers to know."""
+"""Reports that someone acts on: numbers to call, orders to rescue, catalogue gaps to close, buyers to know."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import parse_amount
-from orderloom.functions.dates import dispatch_date
 from orderloom.functions.text import WHITESPACE_CLASS, clean, composed
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.components import connected_components
 from orderloom.operators.customers import customer_fields
 from orderloom.operators.lines import export_lines, union_all
 from orderloom.operators.orders import platform_orders
-from orderloom.plans.exports import customer_registry, deliveries, orders, raw_exports, repeated_export_files, timed_lines
+from orderloom.plans.exports import customer_registry, deliveries, orders, raw_exports, timed_lines
 from orderloom.plans.reconcile import stored_orders
-from orderloom.platforms import BY_NAME, PLATFORMS, PlatformSpec
+from orderloom.platforms import PLATFORMS, PlatformSpec
 
 HEAVY_BUYERS = 10
 LATE_AFTER = "interval 14 days"
 RELAY_PREFIX = "0504"
-# Naver's pickup methods that mean a courier parcel; others are collected or delivered by the shop.
-COURIER_METHODS = ("", "택배,등기,소포")
 
 
 # Deliveries --------------------------------------------------------------
@@ -34,40 +30,6 @@ def relay_number_recipients(t: Tables) -> DataFrame:
                        F.col("recipient_mobile").alias("relay_number"), F.col("recipient_tel").alias("courier_number"))
 
 
-def courier_bookings(t: Tables) -> DataFrame:
-    """One parcel per dispatch date, address and recipient, with its contents.
-
-    Repeated files and Naver lines that no courier carries are left out. Goods
-    of lines without stock items cannot be listed; ``unlisted_lines`` counts them.
-    """
-    parcel = ["dispatch_date", "address", "recipient_name"]
-    sent = (F.col("platform") != BY_NAME["naver"].tag) | F.col("delivery.pickup_method").isin(*COURIER_METHODS)
-    lines = platform_orders(t, raw_exports(t), whole=True).where(sent).join(
-        repeated_export_files(t).select("src_file"), "src_file", "left_anti")
-    links = t.option_links.select("option_key", "sku_key", "sku_name", parse_amount(F.col("units_text")).alias("each"))
-    listed = links.where("option_key != ''").select("option_key", F.lit(True).alias("listed")).distinct()
-    lines = lines.select(
-        dispatch_date(F.col("recorded_at")).alias("dispatch_date"), "delivery.address",
-        composed("delivery.recipient_name").alias("recipient_name"), "delivery.postcode", "delivery.recipient_mobile",
-        "delivery.recipient_tel", "delivery.message", "src_file", "src_row", "order_key", "option_key", "quantity")
-
-    def first_given(c: str) -> Column:
-        at = F.when(F.col(c) != "", F.struct("src_file", "src_row"))
-        return F.coalesce(F.min_by(c, at), F.lit("")).alias(c)
-
-    parcels = lines.join(listed, "option_key", "left").groupBy(parcel).agg(
-        *[first_given(c) for c in ("postcode", "recipient_mobile", "recipient_tel", "message")],
-        F.array_sort(F.collect_set("order_key")).alias("order_keys"),
-        F.count("*").alias("lines"), F.count_if(F.col("listed").isNull()).alias("unlisted_lines"))
-    units = F.coalesce("each", F.lit(0)) * F.coalesce("quantity", F.lit(0))
-    contents = lines.where("option_key != ''").join(links, "option_key").groupBy(*parcel, "sku_key").agg(
-        F.first("sku_name").alias("sku_name"), F.sum(units).alias("units")).groupBy(parcel).agg(
-        F.array_sort(F.collect_list(F.struct("sku_key", "sku_name", "units"))).alias("contents"))
-    return parcels.join(contents, parcel, "left").select(
-        *parcel, "postcode", "recipient_mobile", "recipient_tel", "message", "order_keys", "lines",
-        F.coalesce("contents", F.array().cast(contents.schema["contents"].dataType)).alias("contents"), "unlisted_lines")
-
-
 def late_uploads(t: Tables) -> DataFrame:
     """Per marketplace and upload day, the files with lines ordered two weeks or more before they arrived."""
     late = F.col("ordered_ts") <= F.col("uploaded_at") - F.expr(LATE_AFTER)

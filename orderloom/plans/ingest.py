@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.text import clean
 from orderloom.operators import customers as cu
 from orderloom.operators import manifest as mf
 from orderloom.operators import orders as od
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.deliveries import DELIVERY_COLUMNS, platform_deliveries
-from orderloom.operators.lines import MissingHeaders, check_headers, platform_files
-from orderloom.platforms import BY_TAG, PLATFORMS
+from orderloom.operators.lines import MissingHeaders, check_headers, platform_files, union_all
+from orderloom.platforms import BY_TAG, PLATFORMS, PlatformSpec
 from orderloom.plans.exports import raw_exports
 from orderloom.sources import workbooks as wbk
+from orderloom.sources.tables import written
 
 log = logging.getLogger(__name__)
 
@@ -129,10 +131,14 @@ def load_customer_sheet(t: Tables, out_root: str) -> None:
 
 
 def load_customers(candidates: DataFrame, known: DataFrame, out_root: str,
-                   loaded: Callable[[str], bool] | None = None) -> None:
-    """Add the customers that are not known yet to the customers table, each under the file it came with."""
+                   loaded: Callable[[str], bool] | None = None, kept: DataFrame | None = None) -> None:
+    """Add the customers that are not known yet to the customers table, each under the file it came with.
+
+    ``kept`` are customers that the same files have added before and that stay.
+    """
     added = cu.new_customers(candidates, known).select(
         *cu.CUSTOMER_COLUMNS, F.lit("export").alias("origin"), F.col("src_file").alias("batch"))
+    added = added.unionByName(kept) if kept else added
     write_batches(added, f"{out_root}/customers", loaded=loaded)
 
 
@@ -142,7 +148,8 @@ def backfill_exports(t: Tables, out_root: str) -> DataFrame:
     return load_exports(t, raw_exports(t), out_root)
 
 
-def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: list[str] | None = None) -> DataFrame:
+def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: list[str] | None = None,
+                 customers_stay: bool = False) -> DataFrame:
     """Load the files of the given export tables into customers, orders, deliveries and packing lists.
 
     Processing files one after another equals the set form used here: the
@@ -152,7 +159,8 @@ def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: lis
     report counts the written partitions. ``files`` names the files in ``raw``
     when ``out_root`` holds others too: then only theirs are read, and the
     customers that others added are known. Without it the tables hold these
-    files alone afterwards.
+    files alone afterwards. With ``customers_stay``, so do the customers that an
+    earlier version of a file has added, whether its new version names them or not.
     """
     here = F.lit(True) if files is None else F.col("batch").isin(files)
     stored, own = partition_name(STORED_BATCH), set(map(partition_name, files or ()))
@@ -164,8 +172,11 @@ def load_exports(t: Tables, raw: dict[str, DataFrame], out_root: str, files: lis
     batch = F.col("src_file").alias("batch")
     lines = od.platform_orders(t, raw, specs, whole=True).select("*", batch)
     lines = write_batches(lines, f"{out_root}/lines", loaded=loaded).where(here)
-    known = t.stored_mobiles if files is None else known_mobiles(t, out_root, files)
-    load_customers(line_customers(lines), known, out_root, loaded)
+    kept = written("kept-customers", customer_table(t, out_root).where(here)) if customers_stay else None
+    known = t.stored_mobiles if files is None else known_mobiles(t, out_root, [] if customers_stay else files)
+    if kept:  # known as they were before this load replaces their batches
+        known = written("known-customers", known)
+    load_customers(line_customers(lines), known, out_root, loaded, kept)
     orders = write_batches(lines.select(*od.ORDER_COLUMNS, "batch"), f"{out_root}/orders", gather=False, loaded=loaded)
     deliveries = write_batches(line_deliveries(lines).select("*", batch), f"{out_root}/deliveries", gather=False, loaded=loaded)
     customers = customer_table(t, out_root)
@@ -227,6 +238,42 @@ def ingest_workbooks(t: Tables, out_root: str) -> DataFrame:
         *files.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
 
 
+def order_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per file in ``after``, the orders that it adds, withdraws or changes against the same file in ``before``.
+
+    Lines are compared by all their cleaned cells, wherever they stand; a line
+    that is there twice differs from one that is there once.
+    """
+    def lines(raw: DataFrame, spec: PlatformSpec, step: int) -> DataFrame:
+        cells = raw.select("src_file", *[clean(c).alias(c) for c in spec.columns]).where(F.col(spec.order_no) != "")
+        return cells.select("src_file", F.concat(F.col(spec.order_no), F.lit(f"_{spec.tag}")).alias("order_key"),
+                            F.to_json(F.struct(*spec.columns)).alias("line"), F.lit(step).alias("step"))
+
+    both = union_all([lines(raw[s.name], s, step) for raw, step in ((before, -1), (after, 1)) for s in PLATFORMS])
+    orders = both.groupBy("src_file", "order_key", "line").agg(
+        F.sum("step").alias("more"), F.min("step").alias("least"), F.max("step").alias("most")).groupBy(
+        "src_file", "order_key").agg(F.min("least").alias("least"), F.max("most").alias("most"),
+                                     F.bool_or(F.col("more") != 0).alias("differs"))
+    kinds = {"added_orders": "least = 1", "removed_orders": "most = -1", "changed_orders": "least = -1 and most = 1 and differs"}
+    return orders.groupBy("src_file").agg(*[
+        F.array_sort(F.collect_list(F.when(F.expr(rule), F.col("order_key")))).alias(kind) for kind, rule in kinds.items()])
+
+
+def apply_resent_workbooks(t: Tables, before: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Replace what earlier versions of resent workbooks have loaded; one row per workbook with the orders that differ.
+
+    ``before`` holds the rows of the earlier versions. A workbook that is refused
+    changes nothing: its last good load stays. Customers stay in any case.
+    """
+    files, after = read_workbooks(t, "resent_workbooks", f"{out_root}/resent")
+    files = written("resent-files", files.drop("missing"))
+    good = files.where("status = 'loaded'").select("src_file")
+    load_exports(t, after, out_root, [row["src_file"] for row in good.collect()], customers_stay=True)
+    changes = order_changes(before, after).join(good, "src_file", "left_semi")
+    lists = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in changes.columns[1:]]
+    return files.join(changes, "src_file", "left").select(*files.columns, *lists)
+
+
 def newest_file(t: Tables) -> tuple[str, str]:
     """(src_file, platform tag) of the most recent upload, by (uploaded_at, src_file)."""
     files = platform_files(raw_exports(t))

@@ -17,7 +17,7 @@ from orderloom.operators.customers import CUSTOMER_COLUMNS
 from orderloom.operators.deliveries import DELIVERY_COLUMNS
 from orderloom.operators.manifest import MANIFEST_COLUMNS
 from orderloom.operators.orders import ORDER_COLUMNS
-from orderloom.plans import audits, exports, followups, ingest, places, reconcile
+from orderloom.plans import audits, exports, followups, ingest, parcels, places, reconcile, sales
 from orderloom.plans import newest_batch as nb
 from orderloom.session import scratch_root
 from orderloom.sources import workbooks as wbk
@@ -392,6 +392,15 @@ def ingest_workbooks(spark: SparkSession, root: str, out: str | None = None) ->
     return ingest.ingest_workbooks(_t(spark, root), out or scratch_root(spark, "workbooks"))
 
 
+def apply_resent_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load all workbooks, then those sent again in a later version; tells which orders each of these changes."""
+    t, out = _t(spark, root), out or scratch_root(spark, "workbooks")
+    _, raw = ingest.read_workbooks(t, "export_workbooks", out)
+    ingest.load_customer_sheet(t, out)
+    ingest.load_exports(t, raw, out)
+    return ingest.apply_resent_workbooks(t, raw, out)
+
+
 # Follow-ups
 
 
@@ -400,7 +409,17 @@ def relay_number_recipients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def courier_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return followups.courier_bookings(_t(spark, root))
+    return parcels.courier_bookings(_t(spark, root))
+
+
+def parcel_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels with goods whose buyer asked to cancel: which to stop, and what to take out of the others."""
+    return parcels.parcel_stops(_t(spark, root))
+
+
+def picking_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Each dispatch day's picking, cut into rounds that one picker can carry."""
+    return parcels.picking_rounds(_t(spark, root))
 
 
 def late_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -444,3 +463,26 @@ def skus_ordered_together(spark: SparkSession, root: str) -> DataFrame:
 
 def bulk_buyer_share(spark: SparkSession, root: str) -> DataFrame:
     return followups.bulk_buyer_share(_t(spark, root))
+
+
+# Sales
+
+
+def sku_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """What each stock item earns per month and marketplace."""
+    return sales.sku_earnings(_t(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines sold far off the usual price of their option."""
+    return sales.price_outliers(_t(spark, root))
+
+
+def demand_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stock items whose weekly sales moved to a lasting new level."""
+    return sales.demand_changes(_t(spark, root))
+
+
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new buyers bought again in each later month."""
+    return sales.buyer_retention(_t(spark, root))
