@@ -38,3 +38,15 @@ def test_later_versions_replace_earlier_ones(spark, tables, tmp_path):
             ("010-1_11st", first), ("010-2_11st", first), ("010-3_11st", other), ("010-4_11st", first)]
         for table in ("orders", "deliveries"):
             assert rows_of(read(f"{out}/{table}"), "order_key") == [(f"{o}_11st",) for o in "ACDDEFG"]
+
+
+def test_a_refused_workbook_is_reported_and_holds_no_rows(spark, tables, tmp_path):
+    tables.empty("customer_sheet", "product_options", "option_skus", "skus")
+    one, two, out = "inbox/11st/11st_1.xlsx", "inbox/11st/11st_2.xlsx", str(tmp_path / "out")
+    lines = [("A", "010-1", 1), ("B", "010-2", 2)]
+    counts = ["src_file", "status", "new_customers", "order_rows", "delivery_rows", "manifest_rows"]
+    root = tables("export_workbooks", [book(one, 1, *lines), book(two, 2, *lines)])
+    assert [r[:5] for r in rows_of(q.ingest_workbooks(spark, root, out), *counts)] == [(one, "loaded", 2, 2, 2), (two, "loaded", 0, 2, 2)]
+    tables("export_workbooks", [book(one, 1), book(two, 2, *lines)])
+    assert [r[:5] for r in rows_of(q.ingest_workbooks(spark, root, out), *counts)] == [(one, "unreadable", 0, 0, 0), (two, "loaded", 2, 2, 2)]
+    assert rows_of(spark.read.parquet(f"{out}/orders"), "batch") == [(two,), (two,)]
