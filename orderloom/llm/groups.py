@@ -23,6 +23,21 @@ def in_cells(df: DataFrame, group: str, member: str, block_rows: int) -> DataFra
     """
     sizes = df.groupBy(group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"), F.count("*").alias("_n"))
     rows = df.join(sizes.where("_n > 1").drop("_n"), group)
+    return _cells(rows, group, member)
+
+
+def in_blocks(df: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+    """Like ``in_cells``, for small groups by the million: rows are not shuffled to learn the size of their group.
+
+    Only groups of more than one block are looked up. There is at most one for
+    each ``block_rows`` rows, few enough for every task to hold. Groups of one row stay.
+    """
+    sizes = df.groupBy(group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks")).where("_blocks > 1")
+    rows = df.join(F.broadcast(sizes), group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    return _cells(rows, group, member)
+
+
+def _cells(rows: DataFrame, group: str, member: str) -> DataFrame:
     rows = rows.withColumn("block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
     pairs = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     rows = rows.select("*", pairs.alias("_other"))

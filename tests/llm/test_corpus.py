@@ -17,7 +17,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from orderloom.llm import jaccard
+from orderloom.llm import embeddings, jaccard
 from orderloom.llm.bpe import encode_texts
 from orderloom.llm.contamination import drop_contaminated, find_contamination
 from orderloom.llm.embeddings import near_duplicate_vectors
@@ -165,6 +165,23 @@ def test_vectors_of_each_length_are_linked(spark):
     assert got[44] == got[51] == got[52] == (2, 44)
 
 
+def test_only_vectors_with_a_likely_neighbour_are_sent_to_lists(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(3000, 32))
+    x[100:130] = x[7] + np.random.default_rng(9).normal(size=(30, 32)) * 0.05
+    x[200:1200] = x[8]  # copies are one vector with a count
+    sent = []
+
+    def noted(df, column, compare, schema):
+        sent.append(df.count())
+        return compare_in_groups(df, column, compare, schema)
+
+    monkeypatch.setattr(embeddings, "compare_in_groups", noted)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {q.vec_id: (q.n_links, q.component_id) for q in near_duplicate_vectors(df).collect()}
+    assert {got[i] for i in (7, *range(100, 130))} == {(30, 7)} and {got[i] for i in (8, *range(200, 1200))} == {(1000, 8)}
+    assert sent[-1] < 300
+
+
 def test_shards_are_stable_and_gapless(spark):
     df = spark.range(5000).select(F.col("id").alias("doc_id")).union(spark.createDataFrame([(None,), (7,)], "doc_id long"))
     rows = assign_shards(df, "doc_id").collect()
