@@ -11,7 +11,7 @@ from orderloom.functions.text import clean, composed
 from orderloom.operators.catalogue import Tables
 from orderloom.operators.lines import union_all
 from orderloom.operators.orders import platform_orders
-from orderloom.plans.exports import raw_exports, repeated_export_files
+from orderloom.plans.exports import raw_exports, without_repeated_files
 from orderloom.platforms import BY_NAME, PLATFORMS
 from orderloom.sources.tables import written
 
@@ -30,8 +30,7 @@ def parcel_lines(t: Tables) -> DataFrame:
     Repeated files and Naver lines that no courier carries are left out.
     """
     sent = (F.col("platform") != BY_NAME["naver"].tag) | F.col("delivery.pickup_method").isin(*COURIER_METHODS)
-    lines = platform_orders(t, raw_exports(t), whole=True).where(sent).join(
-        repeated_export_files(t).select("src_file"), "src_file", "left_anti")
+    lines = without_repeated_files(t, platform_orders(t, raw_exports(t), whole=True, buyers=False).where(sent))
     return lines.select(
         dispatch_date(F.col("recorded_at")).alias("dispatch_date"), "delivery.address",
         composed("delivery.recipient_name").alias("recipient_name"), "delivery.postcode", "delivery.recipient_mobile",

@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom.operators.catalogue import Tables
 from orderloom.plans import queries as q
+from orderloom.plans.parcels import parcel_lines
 from tests.conftest import rows_of
 
 FILE, TAG, COURIER = "smartstore_a.xlsx", "네이버", "택배,등기,소포"
@@ -88,3 +90,8 @@ def test_buyers(spark, root):
     assert rows_of(q.customer_identities(spark, root)) == sorted([
         (f"010-1_{TAG}", f"010-1_{TAG}", 2, 2), ("c1", f"010-1_{TAG}", 2, 2), (f"010-2_{TAG}", f"010-2_{TAG}", 1, 1),
         (f"_{TAG}", f"_{TAG}", 1, 1), ("c2", "c2", 3, 2), ("c3", "c2", 3, 2), ("c4", "c2", 3, 2)], key=repr)
+
+
+def test_parcels_do_not_look_up_buyers(spark, tables, root):
+    tables.empty("customer_sheet")
+    assert "customer_sheet" not in parcel_lines(Tables(spark, root))._jdf.queryExecution().toString()
