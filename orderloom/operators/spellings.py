@@ -21,6 +21,8 @@ def close_texts(df: DataFrame, block: list[str], node: str, text: str, most: int
     """
     needed = GRAM * most + 1
     texts = df.select(*block, F.col(node).alias("node"), F.col(text).alias("text")).distinct()
+    # Most texts are alone in their block and need no pairs of characters.
+    texts = texts.join(texts.groupBy(*block).agg(F.count("*").alias("n")).where("n > 1").select(*block), block, "left_semi")
     cut = F.transform(F.sequence(F.lit(1), F.length("text") - 1), lambda i: F.substr("text", i, F.lit(GRAM)))
     texts = texts.withColumn("grams", F.when(F.length("text") >= GRAM, cut).otherwise(F.array().cast("array<string>")))
     grams = texts.select(*block, "node", "text", F.posexplode("grams").alias("at", "gram"))
