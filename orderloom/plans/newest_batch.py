@@ -93,7 +93,7 @@ def all_batches_chain(t: Tables) -> ManifestChain:
     """The chain for every stored upload, batch = the delivery batch's record time."""
     deliveries = sheet_deliveries(t.raw("delivery_sheet"))
     orders = sheet_orders(t.raw("order_sheet"))
-    pairs = pair_batches(deliveries, orders)
+    pairs = F.broadcast(pair_batches(deliveries, orders))  # one row per upload
     d = deliveries.join(pairs.select(F.col("delivery_logged_at").alias("logged_at"), "batch_recorded_at"), "logged_at")
     o = orders.join(
         pairs.where(F.col("order_logged_at").isNotNull())
