@@ -137,6 +137,10 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     met = written("vectors-to-compare", met)
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        # A row that is there twice is in the count of copies already.
+        once = np.unique(np.stack([batch.column("cell").to_numpy(), batch.column("vec_id").to_numpy()]), axis=1, return_index=True)[1]
+        if len(once) < batch.num_rows:
+            batch = batch.take(pa.array(np.sort(once)))
         ids, table, block = (batch.column(c).to_numpy() for c in ("vec_id", "table", "block"))
         copies, across = batch.column("copies").to_numpy(), batch.column("across")
         for a, b in group_bounds(batch.column("cell").to_numpy()):
@@ -163,7 +167,8 @@ def near_duplicate_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str =
     found = connected_components(links).withColumnRenamed("node", "vec_id")
     linked = distinct.join(counts, "vec_id", "left").join(found, "vec_id", "left").select(
         *content, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
-    linked = sketches.select("vec_id", *content).join(linked, content).select("vec_id", "n_links", "component")
+    linked = sketches.select("vec_id", *content).join(linked, content).groupBy("vec_id").agg(
+        F.sum("n_links").alias("n_links"), F.min("component").alias("component"))
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

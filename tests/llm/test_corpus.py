@@ -182,6 +182,12 @@ def test_only_vectors_with_a_likely_neighbour_are_sent_to_lists(spark, monkeypat
     assert sent[-1] < 300
 
 
+def test_vector_rows_that_repeat_stay_as_many(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((q.vec_id, q.n_links, q.component_id) for q in got) == [(1, 4, 1), (1, 4, 1), (2, 2, 1), (3, 0, 3)]
+
+
 def test_shards_are_stable_and_gapless(spark):
     df = spark.range(5000).select(F.col("id").alias("doc_id")).union(spark.createDataFrame([(None,), (7,)], "doc_id long"))
     rows = assign_shards(df, "doc_id").collect()
