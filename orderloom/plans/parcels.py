@@ -59,7 +59,8 @@ def courier_bookings(t: Tables) -> DataFrame:
 
     Goods of lines without stock items cannot be listed; ``unlisted_lines`` counts them.
     """
-    lines = written("parcel-lines", parcel_lines(t))
+    # Each parcel's lines are brought together once, for its details and for its contents.
+    lines = written("parcel-lines", parcel_lines(t)).repartition(*PARCEL)
     listed = t.option_links.where("option_key != ''").select("option_key", F.lit(True).alias("listed")).distinct()
 
     def first_given(c: str) -> Column:
