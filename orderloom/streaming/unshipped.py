@@ -1,29 +1,27 @@
 """Live alerts for orders that do not reach the stored orders within an hour of their upload.
 
-The export tables and the stored order sheet are read as streams. Each order
-keeps what is known of it as state: its first upload and the times at which it
-was stored. Whatever arrives, in whatever order, changes that state alone, and
-an alert follows from the state, so late or repeated rows lead to the same alerts
-in the end. A timer wakes an order when its hour is over. An alert that turns out
-to be wrong, because a row stored in time arrives late, is withdrawn.
-
-The stream's checkpoint holds the state, the timers and the files read so far. Each
-micro-batch writes its own partition of the alert log, so one that is repeated
-after a failure replaces what it had written.
+The export tables and the stored order sheet are read as streams. What is known
+of each order, its uploads and the times at which it was stored, is a streaming
+aggregate. Whatever arrives, in whatever order, changes that aggregate alone, and
+an alert follows from it, so late or repeated rows lead to the same alerts in the
+end. Orders whose hour is not over wait in a table of their own, which every
+micro-batch looks through; a clock among the sources starts one also when nothing
+arrives. An alert that turns out to be wrong, because a row stored in time arrives
+late, is withdrawn.
+
+The stream's checkpoint holds the aggregate and the files read so far. Each
+micro-batch writes its own partition of the alert log and of the waiting orders, so
+one that is repeated after a failure replaces what it had written.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderloom.functions.dates import clock_seconds, sheet_time
 from orderloom.functions.text import clean
@@ -31,15 +29,16 @@ from orderloom.operators.catalogue import Tables
 from orderloom.operators.lines import export_lines, union_all
 from orderloom.platforms import PLATFORMS
 from orderloom.plans.ingest import read_batches
-from orderloom.session import ship_package
 from orderloom.sources.tables import table_path
 
 STORED_TABLE = "order_sheet_2026"
 HOUR = 3600
 # The marketplaces and the seller's sheets give their times as clocks in Korea show them.
 ZONE = "Asia/Seoul"
-LOG = ("order_key string, platform string, src_file string, lines long, uploaded_s long, due_s long, stored_s long, "
-       "open boolean, batch long")
+ORDER = ("order_key string, platform string, src_file string, lines long, uploaded_s long, due_s long, stored_s long, "
+         "open boolean, due boolean")
+# Keeps what is known of the orders on the executors' disks, so that it need not fit into their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arriving(t: Tables, name: str, files: int) -> DataFrame:
@@ -49,90 +48,79 @@ def arriving(t: Tables, name: str, files: int) -> DataFrame:
 
 
 def order_events(t: Tables, files: int) -> DataFrame:
-    """Everything that tells of an order: its export lines (src_file and src_row) and its stored rows (neither)."""
+    """Everything that tells of an order: its export lines (``line``) and the times at which it was stored (``stored``)."""
+    line = F.struct(clock_seconds(F.col("as_of")).alias("at"), "src_file", "src_row")
     sold = [export_lines(arriving(t, s.table, files), s, dedupe=False).select(
-        F.concat(F.col(s.order_no), F.lit(f"_{s.tag}")).alias("order_key"), "platform", "src_file", "src_row",
-        clock_seconds(F.col("as_of")).alias("at")) for s in PLATFORMS]
+        F.concat(F.col(s.order_no), F.lit(f"_{s.tag}")).alias("order_key"), F.lit(s.tag).alias("platform"), line.alias("line"),
+        F.lit(None).cast("long").alias("stored")) for s in PLATFORMS]
+    nothing = F.lit(None)
     stored = arriving(t, STORED_TABLE, files).select(
-        clean("order_ref").alias("order_key"), F.lit("").alias("platform"), F.lit("").alias("src_file"),
-        F.lit(0).cast("long").alias("src_row"), clock_seconds(sheet_time(clean("logged_at"))).alias("at"))
-    return union_all([*sold, stored.where("at is not null")])
+        clean("order_ref").alias("order_key"), nothing.cast("string").alias("platform"),
+        nothing.cast("struct<at:bigint,src_file:string,src_row:bigint>").alias("line"),
+        clock_seconds(sheet_time(clean("logged_at"))).alias("stored"))
+    return union_all([*sold, stored.where("stored is not null and order_key != ''")])
 
 
-def remember(known: dict, platform: str, src_file: str, src_row: int, at: int) -> None:
-    """Add one event to what is known of an order; only its first upload and its stored times matter."""
-    if not src_file:
-        known["stored"] = sorted({*known["stored"], at})
-    elif not known["file"] or (at, src_file) < (known["at"], known["file"]):
-        known.update(platform=platform, at=at, file=src_file, rows=[src_row])
-    elif src_file == known["file"]:
-        known["rows"] = sorted({*known["rows"], src_row})
+def ticks(events: DataFrame) -> DataFrame:
+    """No events at all, from a source that always has something new and so starts a micro-batch whenever one is due."""
+    clock = events.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return clock.where("value < 0").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema])
 
 
-def alert(known: dict, wait: int) -> dict:
-    """The alert that follows from what is known; ``open`` tells whether there is one."""
-    due = known["at"] + wait
-    return {"platform": known["platform"], "src_file": known["file"], "lines": len(known["rows"]), "uploaded_s": known["at"],
-            "due_s": due, "stored_s": next((s for s in known["stored"] if s > due), None),
-            "open": not any(known["at"] <= s <= due for s in known["stored"])}
+def order_alerts(events: DataFrame, wait: int) -> DataFrame:
+    """What follows for each uploaded order from all that is known of it; ``open`` tells whether it lacks a stored row in time."""
+    known = events.groupBy("order_key").agg(
+        F.max("platform").alias("platform"), F.collect_set("line").alias("uploads"), F.collect_set("stored").alias("stored"))
+    first = known.where("size(uploads) > 0").withColumn("first", F.array_min("uploads")).withColumn("due_s", F.col("first.at") + wait)
+    return first.select(
+        "order_key", "platform", "first.src_file",
+        F.expr("size(array_distinct(transform(filter(uploads, u -> u.src_file = first.src_file), u -> u.src_row)))").cast(
+            "long").alias("lines"),
+        F.col("first.at").alias("uploaded_s"), "due_s", F.expr("array_min(filter(stored, s -> s > due_s))").alias("stored_s"),
+        F.expr("not exists(stored, s -> s between first.at and due_s)").alias("open"))
 
 
 def start_alerts(t: Tables, out: str, wait: int = HOUR, zone: str = ZONE, files: int = 1000,
                  every: str = "1 minute", once: bool = False) -> StreamingQuery:
-    """Start the alert stream, which writes its log and its checkpoint under ``out``.
+    """Start the alert stream, which writes its log, the waiting orders and its checkpoint under ``out``.
 
-    ``wait`` is in seconds. New files and timers are looked after ``every`` so often.
+    ``wait`` is in seconds. New files and waiting orders are looked after ``every`` so often.
     """
-    ship_package(t.spark)
-    columns = ["order_key", "platform", "src_file", "lines", "uploaded_s", "due_s", "stored_s", "open"]
-
-    def follow(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = json.loads(state.get[0]) if state.exists else {
-            "platform": "", "at": 0, "file": "", "rows": [], "stored": [], "told": None}
-        if not state.hasTimedOut:
-            for part in events:
-                for event in zip(part["platform"], part["src_file"], part["src_row"].tolist(), part["at"].tolist()):
-                    remember(known, *event)
-        now = state.getCurrentProcessingTimeMs() / 1000
-        now += datetime.fromtimestamp(now, ZoneInfo(zone)).utcoffset().total_seconds()
-        rows = []
-        if known["file"]:
-            left = known["at"] + wait - now
-            found = alert(known, wait)
-            if left >= 0:
-                state.setTimeoutDuration(int(left * 1000) + 1000)
-            elif found != known["told"] and (found["open"] or known["told"]):
-                known["told"] = found
-                rows = [{"order_key": key[0], **found}]
-        state.update((json.dumps(known),))
-        if rows:
-            yield pd.DataFrame(rows, columns=columns).astype({"stored_s": "Int64"})
-
     def write(rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{out}/log/batch={batch}")
-
-    alerts = order_events(t, files).groupBy("order_key").applyInPandasWithState(
-        follow, LOG.rpartition(",")[0], "known string", "update", GroupStateTimeout.ProcessingTimeTimeout)
+        spark = rows.sparkSession
+        now = datetime.now(ZoneInfo(zone)).replace(tzinfo=ZoneInfo("UTC")).timestamp()
+        log, waiting = f"{out}/log/batch={batch}", f"{out}/waiting/batch={batch}"
+        due = (F.col("due_s") < now).alias("due")
+        rows.select("*", due).write.mode("overwrite").parquet(log)
+        changed = spark.read.schema(ORDER).parquet(log)
+        before = read_batches(spark, f"{out}/waiting/batch={batch - 1}", ORDER)
+        # Of the orders that waited, those that changed are in this micro-batch anew.
+        anew = changed.join(before.select("order_key"), "order_key", "left_semi").select("order_key")
+        still = before.join(anew, "order_key", "left_anti").drop("due").select("*", due)
+        changed.union(still).where("not due").write.mode("overwrite").parquet(waiting)
+        still.where("due").write.mode("append").parquet(log)
+
+    events = order_events(t, files)
+    alerts = order_alerts(events.union(ticks(events)), wait)
     writer = alerts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
-    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start()
-
-
-def catch_up(t: Tables, out: str) -> DataFrame:
-    """Run the stream over what has arrived since it last ran, and return the alerts as they stand."""
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    setting = "spark.sql.streaming.stateStore.providerClass"
     before = t.spark.conf.get(setting)
-    # Timers ask for one more micro-batch after each, so a run that is to end must not start any without data.
-    t.spark.conf.set(setting, "false")
+    t.spark.conf.set(setting, STATE_STORE)
     try:
-        start_alerts(t, out, once=True).awaitTermination()
+        return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start()
     finally:
         t.spark.conf.set(setting, before)
+
+
+def catch_up(t: Tables, out: str) -> DataFrame:
+    """Run the stream over what has arrived since it last ran, and return the alerts as they stand."""
+    start_alerts(t, out, once=True).awaitTermination()
     return read_alerts(t.spark, out)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alerts as they stand: the last word on each order, unless it was withdrawn."""
-    log = read_batches(spark, f"{out}/log", LOG)
+    """The alerts as they stand: the last word on each order whose hour is over, unless it was withdrawn."""
+    log = read_batches(spark, f"{out}/log", f"{ORDER}, batch long").where("due")
     last = log.groupBy("order_key").agg(F.max_by(F.struct(*[c for c in log.columns if c != "order_key"]), "batch").alias("a"))
 
     def clock(c: str) -> F.Column:

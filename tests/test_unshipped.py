@@ -11,7 +11,7 @@ import pytest
 from orderloom.operators.catalogue import Tables
 from orderloom.platforms import PLATFORMS
 from orderloom.plans import queries as q
-from orderloom.streaming.unshipped import ZONE, read_alerts, start_alerts
+from orderloom.streaming.unshipped import ZONE, order_alerts, read_alerts, start_alerts
 from tests.conftest import rows_of
 
 NINE = datetime(2026, 1, 5, 9)
@@ -61,6 +61,16 @@ def test_any_order_of_arrival_gives_the_same_alerts(spark, arrive, tmp_path):
     assert rows_of(q.unshipped_alerts(spark, arrive.root)) == expected  # all at once
 
 
+def test_alerts_follow_without_a_call_to_python_for_each_order(spark):
+    events = spark.createDataFrame(  # made-up orders; the file's rows carry two upload times
+        [("a_11st", "11st", (20, "a.xlsx", 1), None), ("a_11st", "11st", (10, "a.xlsx", 2), None),
+         ("a_11st", "11st", (15, "b.xlsx", 3), None), ("a_11st", None, None, 9), ("a_11st", None, None, 80), ("b_11st", None, None, 5)],
+        "order_key string, platform string, line struct<at: long, src_file: string, src_row: long>, stored long")
+    alerts = order_alerts(events, wait=60)
+    assert rows_of(alerts) == [("a_11st", "11st", "a.xlsx", 2, 10, 70, 80, True)]
+    assert "Python" not in alerts._jdf.queryExecution().toString()
+
+
 def test_an_alert_comes_when_the_time_is_over(spark, arrive, tmp_path):
     out, now = str(tmp_path / "out"), datetime.now(ZoneInfo(ZONE)).replace(tzinfo=None)
     arrive("eleven_export", [line("waiting", at=now)])
