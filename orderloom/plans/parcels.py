@@ -9,10 +9,8 @@ from orderloom.functions.amounts import parse_amount
 from orderloom.functions.dates import dispatch_date
 from orderloom.functions.text import clean, composed
 from orderloom.operators.catalogue import Tables
-from orderloom.operators.lines import union_all
-from orderloom.operators.orders import platform_orders
-from orderloom.plans.exports import raw_exports, without_repeated_files
-from orderloom.platforms import BY_NAME, PLATFORMS
+from orderloom.plans.exports import orders_once
+from orderloom.platforms import BY_NAME
 from orderloom.sources.tables import written
 
 PARCEL = ["dispatch_date", "address", "recipient_name"]
@@ -27,14 +25,15 @@ ROUND_UNITS = 200
 def parcel_lines(t: Tables) -> DataFrame:
     """Order lines that travel by courier, each with its parcel.
 
-    Repeated files and Naver lines that no courier carries are left out.
+    Repeated files and Naver lines that no courier carries are left out. ``cancelled``
+    tells whether the buyer asked to cancel the line, on the marketplaces that tell.
     """
     sent = (F.col("platform") != BY_NAME["naver"].tag) | F.col("delivery.pickup_method").isin(*COURIER_METHODS)
-    lines = without_repeated_files(t, platform_orders(t, raw_exports(t), whole=True, buyers=False).where(sent))
-    return lines.select(
+    return orders_once(t, whole=True).where(sent).select(
         dispatch_date(F.col("recorded_at")).alias("dispatch_date"), "delivery.address",
         composed("delivery.recipient_name").alias("recipient_name"), "delivery.postcode", "delivery.recipient_mobile",
-        "delivery.recipient_tel", "delivery.message", "src_file", "src_row", "order_key", "option_key", "quantity")
+        "delivery.recipient_tel", "delivery.message", "src_file", "src_row", "order_key", "option_key", "quantity",
+        (F.col("export_status") == CANCEL_REQUESTED).alias("cancelled"))
 
 
 def line_goods(t: Tables, lines: DataFrame) -> DataFrame:
@@ -79,24 +78,16 @@ def courier_bookings(t: Tables) -> DataFrame:
         _or_none(contents, "contents"), "unlisted_lines")
 
 
-def cancelled_lines(t: Tables) -> DataFrame:
-    """(src_file, src_row) of export lines whose buyer asked to cancel, on the marketplaces that tell."""
-    return union_all([
-        t.raw(s.table).where(clean("order_status") == CANCEL_REQUESTED).select("src_file", "src_row")
-        for s in PLATFORMS if "order_status" in s.columns]).distinct()
-
-
 def parcel_stops(t: Tables) -> DataFrame:
     """Parcels with cancelled goods: stop those with nothing else in them, take the goods out of the others.
 
     ``take_out`` and ``remaining`` together are the parcel's contents. Only the
-    parcels concerned are put together.
+    parcels concerned are kept and put together.
     """
-    lines = written("parcel-lines", parcel_lines(t))
-    asked = cancelled_lines(t).withColumn("cancelled", F.lit(True))
-    concerned = lines.join(asked, ["src_file", "src_row"]).select(PARCEL).distinct()
-    lines = lines.join(concerned, PARCEL, "left_semi").join(asked, ["src_file", "src_row"], "left").withColumn(
-        "cancelled", F.coalesce("cancelled", F.lit(False)))
+    lines = parcel_lines(t).select(*PARCEL, "order_key", "option_key", "quantity", "cancelled")
+    concerned = lines.where("cancelled").select(PARCEL).distinct()
+    # Lines need no sorting to be held against the much shorter list of parcels concerned.
+    lines = written("stopped-parcels", lines.join(concerned.hint("shuffle_hash"), PARCEL, "left_semi"))
     parcels = lines.groupBy(PARCEL).agg(
         F.when(F.every("cancelled"), "stop").otherwise("take_out").alias("action"),
         F.array_sort(F.collect_set(F.when(F.col("cancelled"), F.col("order_key")))).alias("order_keys"),

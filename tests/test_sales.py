@@ -50,6 +50,29 @@ def test_cancelled_goods_leave_their_parcels(spark, shop):
         ("Street 2", "stop", [f"3_{TAG}"], 1, 1, [one | dict(units=4)], [])]
 
 
+def kept(monkeypatch, module):
+    """The row counts of all that a module writes on the way to its result."""
+    counts, write = {}, module.written
+
+    def count(name, rows):
+        out = write(name, rows)
+        counts[name] = out.count()
+        return out
+
+    monkeypatch.setattr(module, "written", count)
+    return counts
+
+
+def test_only_parcels_with_cancelled_goods_are_kept(spark, shop, monkeypatch):
+    counts = kept(monkeypatch, parcels)
+    cancelled = line(1, "9", "red", "1", address="Street 9", order_status="취소요청")
+    root = shop("eleven_export", [cancelled | dict(src_file="11st.xlsx")] * 2)
+    shop("naver_export", [line(n, "1", "red", "1") for n in range(1, 6)] + [line(6, "9", "red", "2", address="Street 9")] * 2)
+    assert [(r.address, r.action, r.cancelled_lines, r.lines) for r in q.parcel_stops(spark, root).collect()] == [
+        ("Street 9", "take_out", 1, 2)]
+    assert sum(counts.values()) == 2
+
+
 def test_rounds_take_every_unit_once(spark, shop):
     root = shop("naver_export", [line(1, "1", "red", "3"), line(2, "2", "blue", "2"), line(3, "3", "free", "1")])
     day = date(2026, 3, 20)  # 5 units of S2 in bin A (one is taken back), then 5 of S1 in bin B
