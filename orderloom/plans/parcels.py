@@ -105,12 +105,13 @@ def parcel_stops(t: Tables) -> DataFrame:
 def picking_rounds(t: Tables, carried: int = ROUND_UNITS) -> DataFrame:
     """Each dispatch day's goods cut into rounds of ``carried`` units, in the order of the warehouse bins.
 
-    An item across a cut is split. Lines are summed per day and item first, so the
+    An item across a cut is split. Lines are summed per day and option, then per item, so the
     running sum of a day passes over one row per stock item of the catalogue,
     however much was sold.
     """
     bins = t.raw("skus").groupBy(clean("sku_ref").alias("sku_key")).agg(F.min_by(clean("bin_location"), "sheet_row").alias("bin"))
-    goods = line_goods(t, parcel_lines(t)).groupBy("dispatch_date", "sku_key").agg(F.sum("units").alias("units"))
+    sold = parcel_lines(t).groupBy("dispatch_date", "option_key").agg(F.sum("quantity").alias("quantity"))
+    goods = line_goods(t, sold).groupBy("dispatch_date", "sku_key").agg(F.sum("units").alias("units"))
     goods = goods.where("units > 0").join(bins, "sku_key", "left").withColumn("bin", F.coalesce("bin", F.lit("")))
     walk = Window.partitionBy("dispatch_date").orderBy("bin", "sku_key")
     upto = F.sum("units").over(walk.rowsBetween(Window.unboundedPreceding, 0))

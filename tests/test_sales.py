@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -73,6 +74,12 @@ def test_only_parcels_with_cancelled_goods_are_kept(spark, shop, monkeypatch):
     assert sum(counts.values()) == 2
 
 
+def test_picking_sums_lines_before_items_are_looked_up(spark, shop):
+    root = shop("naver_export", [line(1, "1", "red", "1")])
+    plan = parcels.picking_rounds(Tables(spark, root))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[dispatch_date#\d+, option_key#\d+\]", plan)
+
+
 def test_rounds_take_every_unit_once(spark, shop):
     root = shop("naver_export", [line(1, "1", "red", "3"), line(2, "2", "blue", "2"), line(3, "3", "free", "1")])
     day = date(2026, 3, 20)  # 5 units of S2 in bin A (one is taken back), then 5 of S1 in bin B
