@@ -74,6 +74,12 @@ def test_only_parcels_with_cancelled_goods_are_kept(spark, shop, monkeypatch):
     assert sum(counts.values()) == 2
 
 
+def test_sales_are_summed_before_items_are_looked_up(spark, shop, monkeypatch):
+    counts = kept(monkeypatch, sales)
+    root = shop("naver_export", [line(n, str(n), "red", "1") for n in range(1, 6)])
+    assert q.demand_changes(spark, root).count() == 0 and sum(counts.values()) == 1
+
+
 def test_picking_sums_lines_before_items_are_looked_up(spark, shop):
     root = shop("naver_export", [line(1, "1", "red", "1")])
     plan = parcels.picking_rounds(Tables(spark, root))._jdf.queryExecution().optimizedPlan().toString()
